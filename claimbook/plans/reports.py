@@ -196,15 +196,18 @@ def office_daily_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_patients_by_office_month(src: Sources, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct patients per office and service month (HyperLogLog++).
+def approx_distinct_patients_by_office_month(src: Sources, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct patients per office and service month.
 
-    The sketch is merged across partitions, so a very busy office and month
-    is never counted in one task.
+    A HyperLogLog sketch (lg_config_k = 14: about 0.8% relative standard
+    error) is built per partition and merged, so a very busy office and month
+    is never counted in one task.  Small groups stay in the sketch's exact
+    list mode, so their counts are not distorted by register collisions.
     """
     h = src["bill_headers"].select("office_id", month_start("service_from").alias("service_month"), "patient_id")
+    sketch = F.hll_sketch_agg(F.col("patient_id"), lg_config_k)
     return h.groupBy("office_id", "service_month").agg(
-        F.approx_count_distinct("patient_id", rsd=rsd).cast("double").alias("distinct_patients")
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("distinct_patients")
     )
 
 

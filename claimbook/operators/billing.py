@@ -198,24 +198,44 @@ def billing_lines(src: Sources) -> DataFrame:
     return df.select(*BILLING_LINE_COLUMNS)
 
 
-def first_line_flags(df: DataFrame) -> DataFrame:
+def surviving_bills(src: Sources) -> DataFrame:
+    """tran_id, ref_id and patient_id of every row that survives the inner joins of billing_lines.
+
+    The fee and staff joins are left joins that never drop a line, so they
+    are left out here: which bills have lines is all the first-line flags need.
+    """
+    return with_procedure(coded_lines(src), src).select("tran_id", "ref_id", "patient_id")
+
+
+def first_line_flags(df: DataFrame, bills: DataFrame | None = None) -> DataFrame:
     """Adds is_first_of_visit and is_first_of_patient, equal to ref_rowid = 1 and patient_rowid = 1.
 
     The first row of a visit (or patient) in (tran_id, sr_id, ties) order is
-    the first row of its lowest bill.  The lowest bill per group is a partial
-    aggregate, and the flags join back on the bill id, which keeps the rows
-    partitioned by bill and never gathers a group in one task.  Needs rowid.
+    the first row of its lowest bill.  Each row is tagged twice, once by its
+    visit and once by its patient, and one partial aggregate finds the lowest
+    bill of every group (nulls grouping together).  The few first bills join
+    back on the bill id, which keeps the rows partitioned by bill: no group,
+    however large, is gathered in one task.  Needs rowid.  `bills`, when
+    given, is a narrower frame with the same (tran_id, ref_id, patient_id)
+    rows to aggregate instead of `df`.
     """
-    bills = df.select("tran_id", "ref_id", "patient_id")
-    first_visit_bill = (
-        bills.groupBy("ref_id").agg(F.min("tran_id").alias("tran_id")).select("tran_id", F.lit(True).alias("_fv"))
+    tagged = (df if bills is None else bills).select(
+        "tran_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("visit").alias("kind"), F.col("ref_id").alias("key")),
+                F.struct(F.lit("patient").alias("kind"), F.col("patient_id").alias("key")),
+            )
+        ).alias("g"),
+    )
+    firsts = tagged.groupBy(F.col("g.kind").alias("kind"), F.col("g.key").alias("key")).agg(
+        F.min("tran_id").alias("tran_id")
     )
-    first_patient_bill = (
-        bills.groupBy("patient_id")
-        .agg(F.min("tran_id").alias("tran_id"))
-        .select("tran_id", F.lit(True).alias("_fp"))
+    per_bill = firsts.groupBy("tran_id").agg(
+        F.max(F.col("kind") == F.lit("visit")).alias("_fv"),
+        F.max(F.col("kind") == F.lit("patient")).alias("_fp"),
     )
-    out = df.join(first_visit_bill, "tran_id", "left").join(first_patient_bill, "tran_id", "left")
+    out = df.join(per_bill, "tran_id", "left")
     first_row = F.col("rowid") == F.lit(1)
     return out.withColumns(
         {

@@ -30,7 +30,7 @@ from claimbook.functions import (
     on_charge_line,
     responsible_party_type,
 )
-from claimbook.operators.billing import billing_rows, first_line_flags, with_bill_rowid
+from claimbook.operators.billing import billing_rows, first_line_flags, surviving_bills, with_bill_rowid
 from claimbook.operators.dimensions import attach_name, employee_names, primary_patient
 from claimbook.operators.numbering import numbered
 from claimbook.operators.layout import KEY_COLUMNS
@@ -49,8 +49,10 @@ def payer_line_order(src: Sources) -> DataFrame:
     """Every payer line with line_rowid, its position among the payers of its bill line.
 
     A bill line has a handful of payers, so the window's groups are bounded.
+    The rows are partitioned by bill id, the key every charge-side join
+    shares, so the window and the later joins need no further shuffle.
     """
-    pl = src["payer_lines"].withColumn("_payer_order", payer_order_key())
+    pl = src["payer_lines"].repartition("tran_id").withColumn("_payer_order", payer_order_key())
     return numbered(pl, ["tran_id", "sr_id"], ["_payer_order", "line_id"], "line_rowid").drop("_payer_order")
 
 
@@ -132,15 +134,14 @@ def open_aging_balance(src: Sources) -> DataFrame:
 # --- charge rows --------------------------------------------------------------
 
 
-def known_patient_lines(src: Sources, lines: DataFrame | None = None) -> DataFrame:
-    """Billing lines of known patients with the primary patient's type and referral.
+def bill_patients(src: Sources) -> DataFrame:
+    """Primary-patient columns per bill of a known patient, keyed by bill id.
 
-    `lines` are billing rows that already carry rowid and the first-line
-    flags; numbering precedes this inner join, so unknown patients are
-    numbered and then dropped.
+    Attaching the patient to the narrow header row, instead of to every
+    line, means only headers travel to the patients; the wide lines stay
+    partitioned by bill.
     """
-    if lines is None:
-        lines = first_line_flags(with_bill_rowid(billing_rows(src)))
+    headers = src["bill_headers"].select("tran_id", F.col("patient_id").alias("_bill_patient"))
     pp = primary_patient(src).select(
         F.col("patient_id").alias("_pp_patient_id"),
         "ref_party_id",
@@ -148,7 +149,21 @@ def known_patient_lines(src: Sources, lines: DataFrame | None = None) -> DataFra
         "patient_type",
         "patient_type_description",
     )
-    return lines.join(pp, lines["patient_id"] == pp["_pp_patient_id"], "inner").drop("_pp_patient_id")
+    return headers.join(pp, headers["_bill_patient"] == pp["_pp_patient_id"], "inner").drop(
+        "_bill_patient", "_pp_patient_id"
+    )
+
+
+def known_patient_lines(src: Sources, lines: DataFrame | None = None) -> DataFrame:
+    """Billing lines of known patients with the primary patient's type and referral.
+
+    `lines` are billing rows that already carry rowid and the first-line
+    flags; numbering precedes this inner join, so unknown patients are
+    numbered and then dropped.
+    """
+    if lines is None:
+        lines = first_line_flags(with_bill_rowid(billing_rows(src)), surviving_bills(src))
+    return lines.join(bill_patients(src), "tran_id", "inner")
 
 
 def charge_rows(src: Sources, lines: DataFrame | None = None) -> DataFrame:

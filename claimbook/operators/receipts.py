@@ -20,7 +20,7 @@ from claimbook.sources import MONEY, Sources
 
 def staged_receipts(src: Sources) -> DataFrame:
     """Every receipt row and column as exported, repeats and null ids included."""
-    return src["receipts"]
+    return src.as_exported("receipts")
 
 
 def receipt_allocation_totals(src: Sources) -> DataFrame:
@@ -147,7 +147,7 @@ def receipt_measure_columns() -> dict[str, Column]:
 
 def receipt_rows(src: Sources, receipts: DataFrame | None = None) -> DataFrame:
     """Each receipt with allocation totals, members, payer labels, patient and row values."""
-    r = staged_receipts(src) if receipts is None else receipts
+    r = src["receipts"] if receipts is None else receipts
     r = with_allocation_totals(r, src)
     r = with_receipt_members(r, src)
     r = with_receipt_payers(r, src)
@@ -169,7 +169,7 @@ def receipt_measure_sums() -> list[Column]:
 
 def per_receipt_measures(src: Sources) -> DataFrame:
     """The receipt measures summed per receipt id (null ids form one group)."""
-    rows = with_allocation_totals(staged_receipts(src), src).withColumns(receipt_measure_columns())
+    rows = with_allocation_totals(src["receipts"], src).withColumns(receipt_measure_columns())
     return rows.groupBy("receipt_id").agg(*receipt_measure_sums())
 
 

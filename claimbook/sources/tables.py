@@ -33,10 +33,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*declared, *extra)
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Reads one source table, `<source_dir>/<name>.parquet`, with its declared types."""
+def read_source(spark: SparkSession, source_dir: str, name: str, keep_extra_columns: bool = False) -> DataFrame:
+    """Reads one source table, `<source_dir>/<name>.parquet`, with its declared types.
+
+    By default the declared schema is handed to the reader, so no file footer
+    is read to infer one and only declared columns exist.  With
+    `keep_extra_columns` the stored schema is inferred and conformed, keeping
+    any extra export columns after the declared ones.
+    """
     path = os.path.join(source_dir, f"{name}.parquet")
-    return conform(spark.read.parquet(path), SOURCE_SCHEMAS[name])
+    if keep_extra_columns:
+        return conform(spark.read.parquet(path), SOURCE_SCHEMAS[name])
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
 
 
 @dataclass
@@ -62,6 +70,12 @@ class Sources:
             self.tables[name] = read_source(self.spark, self.source_dir, name)
         return self.tables[name]
 
+    def as_exported(self, name: str) -> DataFrame:
+        """A table with every stored column, the declared ones conformed and first."""
+        if name in self.tables or self.source_dir is None:
+            return self[name]
+        return read_source(self.spark, self.source_dir, name, keep_extra_columns=True)
+
     def replace(self, **tables: DataFrame) -> "Sources":
         """A copy with some tables swapped, e.g. receipts replaced by a micro-batch."""
         merged = dict(self.tables)

@@ -13,9 +13,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimbook.functions import as_of_date
 from claimbook.operators import billing, charges, dimensions, ledger, receipts
 from claimbook.plans import checks, reports
-from claimbook.sources import Sources, publish_table
+from claimbook.sources import Sources, publish_table, publish_view
 
 AsOf = _dt.date | str | None
 
@@ -28,18 +29,30 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
 
 
 def billing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return billing.billing_lines(_src(spark, source_dir))
+    """Published as the session view billing_lines."""
+    return publish_view(billing.billing_lines(_src(spark, source_dir)), "billing_lines")
 
 
 def staged_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return receipts.staged_receipts(_src(spark, source_dir))
+    """Published as the session view staged_receipts."""
+    return publish_view(receipts.staged_receipts(_src(spark, source_dir)), "staged_receipts")
 
 
 def charge_ledger(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return ledger.charge_ledger(_src(spark, source_dir), as_of)
+    """Published as the session view charge_ledger."""
+    return publish_view(ledger.charge_ledger(_src(spark, source_dir), as_of), "charge_ledger")
 
 
 def receipt_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published as the session view receipt_ledger."""
+    return publish_view(ledger.receipt_ledger(_src(spark, source_dir)), "receipt_ledger")
+
+
+def _charges(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return ledger.charge_ledger(_src(spark, source_dir), as_of)
+
+
+def _receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.receipt_ledger(_src(spark, source_dir))
 
 
@@ -56,26 +69,31 @@ def charge_lines_from_published(lines: DataFrame) -> DataFrame:
 def build_ledger_tables(
     spark: SparkSession, source_dir: str, as_of: AsOf = None, target_dir: str | None = None
 ) -> dict[str, DataFrame]:
-    """Rebuilds billing_lines, both ledger sides, final_ledger and the data-test results.
-
-    Each model is written in full and read back, so later models and the
-    data tests read stored tables instead of recomputing lineage; rerunning
-    after a stop rewrites the same tables.
+    """Rebuilds the published ledger and runs the declared data tests.
+
+    billing_lines, staged_receipts and both ledger sides are published as
+    session views; final_ledger is written in full (one job over both sides)
+    and read back, so rerunning after a stop rewrites the same table.  The
+    data-test results are written next to it.  The tests read the lazy models:
+    Catalyst answers the two that cannot fail (a join key that is never null,
+    a literal row type) without running the joins, and the receipt test reads
+    the stored receipt rows.
     """
     src = _src(spark, source_dir)
-    lines = publish_table(billing.billing_lines(src), "billing_lines", target_dir)
-    charge_side = publish_table(
-        ledger.charge_ledger(src, as_of, lines=charge_lines_from_published(lines)), "charge_ledger", target_dir
-    )
-    receipt_side = publish_table(ledger.receipt_ledger(src), "receipt_ledger", target_dir)
+    lines = publish_view(billing.billing_lines(src), "billing_lines")
+    staged = publish_view(receipts.staged_receipts(src), "staged_receipts")
+    charge_side = publish_view(ledger.charge_ledger(src, as_of), "charge_ledger")
+    receipt_side = publish_view(ledger.receipt_ledger(src), "receipt_ledger")
     final = publish_table(ledger.combine_sides(charge_side, receipt_side), "final_ledger", target_dir)
+    stored_receipts = final.where(F.col("row_type") == F.lit("R"))
     tests = publish_table(
-        checks.data_test_summary(lines, receipts.staged_receipts(src), charge_side, receipt_side, src["patients"]),
+        checks.data_test_summary(lines, staged, charge_side, stored_receipts, src["patients"]),
         "ledger_data_tests",
         target_dir,
     )
     return {
         "billing_lines": lines,
+        "staged_receipts": staged,
         "charge_ledger": charge_side,
         "receipt_ledger": receipt_side,
         "final_ledger": final,
@@ -346,55 +364,55 @@ def join_receipt_payer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ar_aging_by_carrier(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.ar_aging_by_carrier(charge_ledger(spark, source_dir, as_of))
+    return reports.ar_aging_by_carrier(_charges(spark, source_dir, as_of))
 
 
 def ar_aging_by_office(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.ar_aging_by_office(charge_ledger(spark, source_dir, as_of))
+    return reports.ar_aging_by_office(_charges(spark, source_dir, as_of))
 
 
 def patient_balances(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.patient_balances(charge_ledger(spark, source_dir, as_of))
+    return reports.patient_balances(_charges(spark, source_dir, as_of))
 
 
 def write_offs_by_carrier(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.write_offs_by_carrier(charge_ledger(spark, source_dir, as_of))
+    return reports.write_offs_by_carrier(_charges(spark, source_dir, as_of))
 
 
 def charges_by_procedure(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.charges_by_procedure(charge_ledger(spark, source_dir, as_of))
+    return reports.charges_by_procedure(_charges(spark, source_dir, as_of))
 
 
 def net_revenue_by_provider_month(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.net_revenue_by_provider_month(charge_ledger(spark, source_dir, as_of))
+    return reports.net_revenue_by_provider_month(_charges(spark, source_dir, as_of))
 
 
 def new_patients_by_month(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.new_patients_by_month(charge_ledger(spark, source_dir, as_of))
+    return reports.new_patients_by_month(_charges(spark, source_dir, as_of))
 
 
 def collection_rate_by_office_year(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.collection_rate_by_office_year(charge_ledger(spark, source_dir, as_of))
+    return reports.collection_rate_by_office_year(_charges(spark, source_dir, as_of))
 
 
 def payer_mix_by_office(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.payer_mix_by_office(charge_ledger(spark, source_dir, as_of))
+    return reports.payer_mix_by_office(_charges(spark, source_dir, as_of))
 
 
 def receipts_by_office_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.receipts_by_office_month(receipt_ledger(spark, source_dir))
+    return reports.receipts_by_office_month(_receipts(spark, source_dir))
 
 
 def unapplied_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.unapplied_by_carrier(receipt_ledger(spark, source_dir))
+    return reports.unapplied_by_carrier(_receipts(spark, source_dir))
 
 
 def top_procedures_by_charges(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.top_procedures_by_charges(charge_ledger(spark, source_dir, as_of))
+    return reports.top_procedures_by_charges(_charges(spark, source_dir, as_of))
 
 
 def charges_by_referral_source(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.charges_by_referral_source(charge_ledger(spark, source_dir, as_of))
+    return reports.charges_by_referral_source(_charges(spark, source_dir, as_of))
 
 
 def ledger_by_patient_type(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -426,15 +444,15 @@ def approx_charge_quantiles_by_procedure(spark: SparkSession, source_dir: str) -
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_not_null(staged_receipts(spark, source_dir), "receipt_id")
+    return checks.check_not_null(receipts.staged_receipts(_src(spark, source_dir)), "receipt_id")
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_unique(staged_receipts(spark, source_dir), "receipt_id")
+    return checks.check_unique(receipts.staged_receipts(_src(spark, source_dir)), "receipt_id")
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return checks.check_accepted_values(charge_ledger(spark, source_dir, as_of), "row_type", ["C"])
+    return checks.check_accepted_values(_charges(spark, source_dir, as_of), "row_type", ["C"])
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -470,3 +488,22 @@ def unpriced_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def shown_vs_lookup_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     return checks.shown_vs_lookup_codes(billing.billing_rows(src))
+
+
+# --- checks and reports beyond the ledger models ----------------------------------
+
+
+def bill_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.bill_total_mismatches(_src(spark, source_dir))
+
+
+def bills_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.bills_without_lines(_src(spark, source_dir))
+
+
+def entry_lag_by_office(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.entry_lag_by_office(_src(spark, source_dir))
+
+
+def days_in_ar_by_office(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reports.days_in_ar_by_office(_charges(spark, source_dir, as_of), as_of_date(as_of))

@@ -321,3 +321,31 @@ def shown_vs_lookup_codes(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("billing_id").eqNullSafe(F.col("lookup_code"))).select(
         "tran_id", "sr_id", "form_flag", "billing_id", "lookup_code", "cpt_descr", "allowed_amt"
     )
+
+
+def bill_total_mismatches(src: Sources) -> DataFrame:
+    """Bills whose printed total differs from the sum of their exported lines.
+
+    Repeated line exports count each time, so a doubled export shows here
+    too.  A null total or a null line sum counts as a value of its own.
+    """
+    lines = src["bill_lines"].groupBy("tran_id").agg(
+        F.sum("amount").cast("decimal(28,2)").alias("line_total"), F.count(F.lit(1)).alias("n_lines")
+    )
+    headers = src["bill_headers"].select("tran_id", "bill_no", "total_amt")
+    return (
+        headers.join(lines, "tran_id", "inner")
+        .where(~F.col("total_amt").cast("decimal(28,2)").eqNullSafe(F.col("line_total")))
+        .select(
+            "tran_id", "bill_no", "total_amt", "line_total", "n_lines",
+            (F.col("total_amt") - F.col("line_total")).cast("decimal(28,2)").alias("difference"),
+        )
+    )
+
+
+def bills_without_lines(src: Sources) -> DataFrame:
+    """Bill headers that no exported line belongs to; the ledger drops them."""
+    lines = src["bill_lines"].select("tran_id").where(F.col("tran_id").isNotNull())
+    return src["bill_headers"].join(lines, "tran_id", "left_anti").select(
+        "tran_id", "bill_no", "patient_id", "office_id", "service_from", "total_amt"
+    )

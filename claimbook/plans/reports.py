@@ -225,3 +225,36 @@ def approx_charge_quantiles_by_procedure(src: Sources, accuracy: int = 10000) ->
         F.col("_q")[0].alias("median_amount"),
         F.col("_q")[1].alias("p90_amount"),
     )
+
+
+def entry_lag_by_office(src: Sources, late_after_days: int = 30, accuracy: int = 10000) -> DataFrame:
+    """How long after the service each office enters its bills.
+
+    lag_days is the calendar days from service_from to the entry date of the
+    header; bills without a service date are counted but have no lag.
+    """
+    h = src["bill_headers"].select(
+        "office_id", F.datediff(F.to_date("created_date"), F.col("service_from")).alias("lag_days")
+    )
+    return h.groupBy("office_id").agg(
+        F.count(F.lit(1)).alias("bills"),
+        F.sum(F.when(F.col("lag_days") > F.lit(late_after_days), 1).otherwise(0)).cast("bigint").alias("late_bills"),
+        F.percentile_approx("lag_days", 0.5, accuracy).alias("median_lag_days"),
+        F.max("lag_days").alias("max_lag_days"),
+    )
+
+
+def days_in_ar_by_office(charges: DataFrame, as_of: Column, window_days: int = 90) -> DataFrame:
+    """Days in accounts receivable per office: balance due over average daily charges.
+
+    Average daily charges are the charges with a service date in the
+    `window_days` before as_of, divided by `window_days`; null when there
+    were none.
+    """
+    recent = (F.col("actual_date") > F.date_sub(as_of, window_days)) & (F.col("actual_date") <= as_of)
+    agg = charges.groupBy("office_id", "office").agg(
+        money_sum(F.col("total_balance_due")).alias("total_balance_due"),
+        money_sum(F.when(recent, F.col("charges"))).alias("recent_charges"),
+    )
+    daily = F.col("recent_charges").cast("double") / F.lit(float(window_days))
+    return agg.withColumn("days_in_ar", F.when(daily > 0, F.col("total_balance_due").cast("double") / daily))

@@ -507,3 +507,13 @@ def entry_lag_by_office(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def days_in_ar_by_office(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     return reports.days_in_ar_by_office(_charges(spark, source_dir, as_of), as_of_date(as_of))
+
+
+def union_distinct(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Both ledger sides unioned by position with identical rows kept once.
+
+    The same rows as final_ledger; this form pays for the de-duplicating
+    aggregate that final_ledger can skip, because the sides never share a row.
+    """
+    src = _src(spark, source_dir)
+    return ledger.union_distinct(ledger.charge_ledger(src, as_of), ledger.receipt_ledger(src))

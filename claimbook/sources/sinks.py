@@ -16,22 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and streaming checkpoints.
 
-    Taken from `spark.checkpoint.dir`.  Only a local-mode session without the
-    setting gets a fresh folder of its own (and the setting is filled in), so
-    a cluster job never writes to a machine-local folder by accident.
+    Taken from `spark.checkpoint.dir` (or the context's checkpoint folder).
+    Only a local-mode session without either gets a fresh folder of its own,
+    made the context's checkpoint folder, so a cluster job never writes to a
+    machine-local folder by accident.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    configured = tempfile.mkdtemp(prefix="claimbook-")
-    spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="claimbook-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def table_path(spark: SparkSession, name: str, target_dir: str | None = None) -> str:

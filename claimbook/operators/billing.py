@@ -185,9 +185,11 @@ def with_history_numbers(df: DataFrame) -> DataFrame:
     """ref_rowid and patient_rowid: numbers over all history by tran_id, sr_id.
 
     Both groups can be hot (every bill without a visit shares the null
-    group), so they use the piece-wise numbering.
+    group), so they use the piece-wise numbering.  rowid breaks the last
+    ties, so the k-th of several identical rows takes the k-th number in
+    every numbering.  Needs rowid.
     """
-    order = ["tran_id", "sr_id", *LINE_TIES]
+    order = ["tran_id", "sr_id", *LINE_TIES, "rowid"]
     df = numbered_by_pieces(df, "ref_id", order, "ref_rowid")
     return numbered_by_pieces(df, "patient_id", order, "patient_rowid")
 

@@ -35,11 +35,18 @@ SELECT
     office_id, billing_id, cpt_descr, billing_amt, billing_qty, adjustment_bill, total_billing_amount,
     allowed_amt, total_ins_paid, total_patient_paid, total_ins_writeoff, total_patient_writeoff, is_pending,
     min_line_id, ins_min_line_id, ins_balance, pat_balance, resp_party_id, resp_party_type, pat_open_credit,
-    bill_created_by, cpt_created_by, billheader_created_date, billdetail_created_date,
-    CAST(row_number() OVER (PARTITION BY tran_id ORDER BY sr_id, tie_from NULLS FIRST, allowed_amt NULLS FIRST,
-        tie_case NULLS FIRST, cpt_descr NULLS FIRST) AS INTEGER) AS rowid,
+    bill_created_by, cpt_created_by, billheader_created_date, billdetail_created_date, rowid, ref_rowid,
+    patient_rowid
+FROM (
+SELECT *,
     CAST(row_number() OVER (PARTITION BY ref_id ORDER BY tran_id, sr_id, tie_from NULLS FIRST,
-        allowed_amt NULLS FIRST, tie_case NULLS FIRST, cpt_descr NULLS FIRST) AS INTEGER) AS ref_rowid,
+        allowed_amt NULLS FIRST, tie_case NULLS FIRST, cpt_descr NULLS FIRST, rowid) AS INTEGER) AS ref_rowid,
     CAST(row_number() OVER (PARTITION BY patient_id ORDER BY tran_id, sr_id, tie_from NULLS FIRST,
-        allowed_amt NULLS FIRST, tie_case NULLS FIRST, cpt_descr NULLS FIRST) AS INTEGER) AS patient_rowid
-FROM joined
+        allowed_amt NULLS FIRST, tie_case NULLS FIRST, cpt_descr NULLS FIRST, rowid) AS INTEGER) AS patient_rowid
+FROM (
+    SELECT *,
+        CAST(row_number() OVER (PARTITION BY tran_id ORDER BY sr_id, tie_from NULLS FIRST, allowed_amt NULLS FIRST,
+            tie_case NULLS FIRST, cpt_descr NULLS FIRST) AS INTEGER) AS rowid
+    FROM joined
+) numbered
+) with_numbers

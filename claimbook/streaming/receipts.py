@@ -11,6 +11,7 @@ table equals the batch model over the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,6 +56,34 @@ def source_stream(spark: SparkSession, landing_dir: str, table: str, max_files_p
     return reader.parquet(landing_dir)
 
 
+def _semi(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of `df` whose `column` is among the non-null `key` values of `keys`."""
+    k = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    return df.join(k, df[column] == k["_k"], "left_semi")
+
+
+def tables_for_receipts(src: Sources, batch: DataFrame) -> Sources:
+    """The tables a batch of receipts needs: allocations, patients and assignments of its ids only.
+
+    Each micro-batch then sums work proportional to its own rows instead of
+    re-aggregating every allocation and patient.
+    """
+    return src.replace(
+        receipts=batch,
+        receipt_allocations=_semi(src["receipt_allocations"], "tran_id", batch, "receipt_id"),
+        patients=_semi(src["patients"], "id", batch, "patient_id"),
+        patient_type_assignments=_semi(src["patient_type_assignments"], "patient_id", batch, "patient_id"),
+    )
+
+
+def tables_for_allocations(src: Sources, batch: DataFrame) -> Sources:
+    """The tables a batch of allocations needs: the receipt rows of its receipt ids only."""
+    return src.replace(
+        receipt_allocations=batch,
+        receipts=_semi(src["receipts"], "receipt_id", batch, "tran_id"),
+    )
+
+
 # --- per-office daily receipts -----------------------------------------------------
 
 
@@ -80,7 +109,7 @@ def start_paid_per_payer_line(
     """Allocations arrive as a stream; receipts are read as a table at each batch."""
     return start_partial_sums(
         stream,
-        lambda batch: paid_per_payer_line(src.replace(receipt_allocations=batch)),
+        lambda batch: paid_per_payer_line(tables_for_allocations(src, batch)),
         table_dir,
         checkpoint_dir,
         **trigger,
@@ -98,7 +127,7 @@ def start_receipt_ledger(stream: DataFrame, src: Sources, table_dir: str, checkp
     """Receipts arrive as a stream; allocations, patients and code sets are read as tables."""
     return start_partial_sums(
         stream,
-        lambda batch: conform_ledger(receipt_ledger_side(src, receipts=batch)),
+        lambda batch: conform_ledger(receipt_ledger_side(tables_for_receipts(src, batch), receipts=batch)),
         table_dir,
         checkpoint_dir,
         **trigger,

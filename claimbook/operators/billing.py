@@ -24,7 +24,7 @@ from claimbook.functions import age_in_days as _age_in_days
 from claimbook.functions import as_of_date
 from claimbook.operators.dimensions import attach_name, employee_names
 from claimbook.operators.numbering import numbered, numbered_by_pieces
-from claimbook.sources import Sources
+from claimbook.sources import Sources, shared_dir
 
 BILLING_LINE_COLUMNS = (
     "tran_id", "sr_id", "bill_no", "service_date", "total_amount", "patient_id", "ref_id",
@@ -181,17 +181,30 @@ def with_bill_rowid(df: DataFrame) -> DataFrame:
     return numbered(df, ["tran_id"], ["sr_id", *LINE_TIES], "rowid")
 
 
-def with_history_numbers(df: DataFrame) -> DataFrame:
+def with_history_numbers(df: DataFrame, materialize: bool = True) -> DataFrame:
     """ref_rowid and patient_rowid: numbers over all history by tran_id, sr_id.
 
     Both groups can be hot (every bill without a visit shares the null
-    group), so they use the piece-wise numbering.  rowid breaks the last
-    ties, so the k-th of several identical rows takes the k-th number in
-    every numbering.  Needs rowid.
+    group), so they use the piece-wise numbering.  rowid already ranks a
+    bill's rows by sr_id and the tie columns, so ordering by (tran_id, rowid)
+    is the same order, with the k-th of several identical rows taking the
+    k-th number in every numbering.  The numbers are computed on a narrow
+    (tran_id, rowid, ref_id, patient_id) projection and join back on
+    (tran_id, rowid), so the wide rows keep their partitioning by bill and
+    are never shuffled for numbering.  With `materialize` the rows are first
+    checkpointed to the session's checkpoint folder, so the numbering
+    branches read them instead of recomputing the joins.  Needs rowid.
     """
-    order = ["tran_id", "sr_id", *LINE_TIES, "rowid"]
-    df = numbered_by_pieces(df, "ref_id", order, "ref_rowid")
-    return numbered_by_pieces(df, "patient_id", order, "patient_rowid")
+    if materialize:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    keys = df.select("tran_id", "rowid", "ref_id", "patient_id")
+    order = ["tran_id", "rowid"]
+    visits = numbered_by_pieces(keys, "ref_id", order, "ref_rowid").select("tran_id", "rowid", "ref_rowid")
+    patients = numbered_by_pieces(keys, "patient_id", order, "patient_rowid").select(
+        "tran_id", "rowid", "patient_rowid"
+    )
+    return df.join(visits, ["tran_id", "rowid"], "inner").join(patients, ["tran_id", "rowid"], "inner")
 
 
 def billing_lines(src: Sources) -> DataFrame:

@@ -207,9 +207,13 @@ def with_history_numbers(df: DataFrame, materialize: bool = True) -> DataFrame:
     return df.join(visits, ["tran_id", "rowid"], "inner").join(patients, ["tran_id", "rowid"], "inner")
 
 
-def billing_lines(src: Sources) -> DataFrame:
-    """The published billing_lines model: 36 columns, numbered per bill, visit and patient."""
-    df = with_history_numbers(with_bill_rowid(billing_rows(src)))
+def billing_lines(src: Sources, materialize: bool = True) -> DataFrame:
+    """The published billing_lines model: 36 columns, numbered per bill, visit and patient.
+
+    `materialize=False` keeps the model fully lazy (no checkpoint), for
+    callers that read only a few of its columns.
+    """
+    df = with_history_numbers(with_bill_rowid(billing_rows(src)), materialize)
     return df.select(*BILLING_LINE_COLUMNS)
 
 

@@ -1,4 +1,7 @@
-"""Building small source tables from rows, and comparing results as multisets."""
+"""Building small source tables from rows, and comparing results as multisets.
+
+Every patient, employee, bill and receipt built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

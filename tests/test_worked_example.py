@@ -1,4 +1,4 @@
-"""One bill line with an insurer and a patient share, and one insurance payment.
+"""One made-up bill line with an insurer and a patient share, and one insurance payment.
 
 The expected ledger is worked out by hand: the insurer line carries the
 line's units, charge and allowed fee; the patient line only its write-off,

@@ -117,8 +117,17 @@ def with_receipt_members(receipts: DataFrame, src: Sources) -> DataFrame:
     ).drop("_office_srno", "_office_code", "_office_name", "_doctor_srno", "_doctor_name")
 
 
+PATIENT_COLUMNS = ("patient_id", "ref_party_id", "referral_source", "patient_type", "patient_type_description")
+
+
 def with_receipt_patient(receipts: DataFrame, src: Sources) -> DataFrame:
-    """Primary patient columns, only for receipts paid by the patient ('P' exactly)."""
+    """Primary patient columns, only for receipts paid by the patient ('P' exactly).
+
+    Only those receipts (with a patient id) are shuffled to meet the
+    patients; every other receipt gets null patient columns without moving,
+    so insurer receipts and receipts without a patient never crowd the
+    patient join.
+    """
     pp = primary_patient(src).select(
         F.col("patient_id").alias("_pp_patient_id"),
         F.col("ref_party_id"),
@@ -127,8 +136,18 @@ def with_receipt_patient(receipts: DataFrame, src: Sources) -> DataFrame:
         F.col("patient_type_description"),
     )
     r = receipts.withColumnRenamed("patient_id", "receipt_patient_id")
-    cond = (r["receipt_patient_id"] == pp["_pp_patient_id"]) & (r["paid_by"] == F.lit("P"))
-    return r.join(pp, cond, "left").withColumnRenamed("_pp_patient_id", "patient_id")
+    by_patient = F.coalesce(
+        (F.col("paid_by") == F.lit("P")) & F.col("receipt_patient_id").isNotNull(), F.lit(False)
+    )
+    joined = (
+        r.where(by_patient)
+        .join(pp, F.col("receipt_patient_id") == pp["_pp_patient_id"], "left")
+        .withColumnRenamed("_pp_patient_id", "patient_id")
+    )
+    types = {f.name: f.dataType for f in pp.schema.fields}
+    types["patient_id"] = types.pop("_pp_patient_id")
+    others = r.where(~by_patient).withColumns({c: F.lit(None).cast(types[c]) for c in PATIENT_COLUMNS})
+    return joined.unionByName(others)
 
 
 def receipt_measure_columns() -> dict[str, Column]:
@@ -148,10 +167,10 @@ def receipt_measure_columns() -> dict[str, Column]:
 def receipt_rows(src: Sources, receipts: DataFrame | None = None) -> DataFrame:
     """Each receipt with allocation totals, members, payer labels, patient and row values."""
     r = src["receipts"] if receipts is None else receipts
+    r = with_receipt_patient(r, src)
     r = with_allocation_totals(r, src)
     r = with_receipt_members(r, src)
     r = with_receipt_payers(r, src)
-    r = with_receipt_patient(r, src)
     return r.withColumns({**receipt_payer_label_columns(), **receipt_measure_columns()})
 
 

@@ -56,44 +56,33 @@ def _receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.receipt_ledger(_src(spark, source_dir))
 
 
-def charge_lines_from_published(lines: DataFrame) -> DataFrame:
-    """Published billing lines with the first-of-visit and first-of-patient flags."""
-    return lines.withColumns(
-        {
-            "is_first_of_visit": F.col("ref_rowid") == F.lit(1),
-            "is_first_of_patient": F.col("patient_rowid") == F.lit(1),
-        }
-    )
-
-
 def build_ledger_tables(
     spark: SparkSession, source_dir: str, as_of: AsOf = None, target_dir: str | None = None
 ) -> dict[str, DataFrame]:
     """Rebuilds the published ledger and runs the declared data tests.
 
-    billing_lines, staged_receipts and both ledger sides are published as
-    session views; final_ledger is written in full (one job over both sides)
-    and read back, so rerunning after a stop rewrites the same table.  The
-    data-test results are written next to it.  The tests read the lazy models:
-    Catalyst answers the two that cannot fail (a join key that is never null,
-    a literal row type) without running the joins, and the receipt test reads
-    the stored receipt rows.
+    staged_receipts and both ledger sides are published as session views;
+    final_ledger is written in full (one job over both sides) and read back,
+    so rerunning after a stop rewrites the same table.  The data-test results
+    are written next to it.  The tests read the lazy models: Catalyst answers
+    the two that cannot fail (a join key that is never null, a literal row
+    type) without running the joins, and the receipt test reads the stored
+    receipt rows.  The billing lines enter only through that not-null test,
+    on the rows before numbering (numbering never adds or drops a row); the
+    numbered model is the billing_lines job.
     """
     src = _src(spark, source_dir)
-    lines = publish_view(billing.billing_lines(src, materialize=False), "billing_lines")
     staged = publish_view(receipts.staged_receipts(src), "staged_receipts")
     charge_side = publish_view(ledger.charge_ledger(src, as_of), "charge_ledger")
     receipt_side = publish_view(ledger.receipt_ledger(src), "receipt_ledger")
     final = publish_table(ledger.combine_sides(charge_side, receipt_side), "final_ledger", target_dir)
     stored_receipts = final.where(F.col("row_type") == F.lit("R"))
-    # numbering never adds or drops a row, so the not-null test reads the rows before it
     tests = publish_table(
         checks.data_test_summary(billing.billing_rows(src), staged, charge_side, stored_receipts, src["patients"]),
         "ledger_data_tests",
         target_dir,
     )
     return {
-        "billing_lines": lines,
         "staged_receipts": staged,
         "charge_ledger": charge_side,
         "receipt_ledger": receipt_side,

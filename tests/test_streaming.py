@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimbook.operators import charges, ledger
 from claimbook.plans import reports
 from claimbook.streaming import receipts as streams
-from claimbook.streaming.partials import read_partials, write_partial
+from claimbook.streaming.partials import compact, read_partials, write_partial
 from helpers import multiset, receipt, table, world
 
 
@@ -90,3 +90,15 @@ def test_rerun_of_a_batch_does_not_double_count(spark, tmp_path):
     zero.write.parquet(staged)
     write_partial(spark.read.parquet(staged), out, 0)
     assert multiset(streams.office_daily_table(spark, out).collect()) == before
+
+
+def test_compaction_keeps_totals(spark, tmp_path):
+    recs = receipt_rows()
+    src = world(spark, receipts=recs)
+    out = land_and_stream(spark, tmp_path, "receipts", recs,
+                          lambda s, t, c: streams.start_office_daily(s, src, t, c), split=2)
+    before = multiset(streams.office_daily_table(spark, out).collect())
+    folded_dir = str(tmp_path / "folded")
+    compact(spark, out, folded_dir, streams.OFFICE_DAILY_SCHEMA, streams.OFFICE_DAILY_KEYS, streams.OFFICE_DAILY_SUMS)
+    assert multiset(streams.office_daily_table(spark, folded_dir).collect()) == before
+    assert read_partials(spark, folded_dir, streams.OFFICE_DAILY_SCHEMA).select("batch_id").distinct().count() == 1

@@ -60,3 +60,12 @@ def test_result_survives_repartitioning(spark, src):
                                                                                   "patient_type_assignments")})
     again = sorted(map(tuple, ledger.receipt_ledger(shuffled).collect()), key=str)
     assert base == again
+
+
+def test_final_ledger_rerun_rebuilds_the_same_tables(spark, tmp_path):
+    target = str(tmp_path / "tables")
+    first = sorted(map(tuple, jobs.final_ledger(spark, data_dir("odd"), AS_OF, target).collect()), key=str)
+    again = sorted(map(tuple, jobs.final_ledger(spark, data_dir("odd"), AS_OF, target).collect()), key=str)
+    assert first == again
+    tests = {(r["model"], r["test"]): r["failures"] for r in spark.read.parquet(f"{target}/ledger_data_tests").collect()}
+    assert len(tests) == 5 and tests[("billing_lines", "not_null")] == 0

@@ -7,6 +7,8 @@ The settings matter at scale:
   (tran_id, sr_id[, line_id]) reuse a partitioning by tran_id instead of
   shuffling the fact tables again for every wider key;
 - timestamps are read without zone shifts (UTC session time zone);
+- checkpoint files are removed by Spark once the checkpointed data is
+  no longer referenced;
 - the web UI stays off.
 """
 
@@ -21,6 +23,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -12,7 +12,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimbook import jobs
 from claimbook.session import build_session
@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names():
         parser.error(f"unknown job {args.job}; see --list")
 
+    existing = SparkSession.getActiveSession()
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
     fn = getattr(jobs, args.job)
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
@@ -56,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 

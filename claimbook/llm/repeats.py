@@ -96,16 +96,18 @@ def _repeated(rows: DataFrame, choose: Choose, length: int, wide: bool) -> DataF
         places = at + np.repeat(offsets[:-1], counts)
         key = sequence_hashes(words, places, length, 0)
         second = sequence_hashes(words, places, length, 1) if wide else np.zeros(len(key), np.uint64)
+        # 95 bits tell windows apart for good; anchors only nominate them, so 48 bits do.
+        key, second = (key, second >> np.uint64(33)) if wide else (key >> np.uint64(16), second)
         order = np.lexsort((key, second)) if wide else np.argsort(key, kind="stable")
         same = np.concatenate(([False], (key[order][1:] == key[order][:-1]) & (second[order][1:] == second[order][:-1])))
         later = np.zeros(len(key), bool)
         later[order] = same
         known = later.copy()
         known[order[:-1]] |= same[1:]
-        key, second = np.where(later, _scramble(row.view(np.uint64)), key), np.where(later, np.uint64(0), second)
+        key, second = np.where(later, _scramble(row.view(np.uint64)) >> np.uint64(0 if wide else 16), key), np.where(later, np.uint64(0), second)
         place = np.where(known, -1 - at, at).astype(np.int32)
         return pa.RecordBatch.from_arrays(
-            [pa.array(row), pa.array(place), pa.array(key.view(np.int64)), pa.array(second.view(np.int64))], ["row", "at", "key", "second"]
+            [pa.array(row), pa.array(place), pa.array(key.view(np.int64)), pa.array(second.astype(np.int32))], ["row", "at", "key", "second"]
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +130,7 @@ def _repeated(rows: DataFrame, choose: Choose, length: int, wide: bool) -> DataF
         if chunk:
             yield hashed(chunk)
 
-    found = rows.mapInArrow(run, "row bigint, at int, key bigint, second bigint")
+    found = rows.mapInArrow(run, "row bigint, at int, key bigint, second int")
     alike = F.count("*").over(Window.partitionBy("key", "second") if wide else Window.partitionBy("key"))
     met = found.withColumn("alike", alike).where("alike > 1 OR at < 0")
     return met.groupBy("row").agg(F.collect_list(F.when(F.col("at") < 0, -1 - F.col("at")).otherwise(F.col("at"))).alias("starts"))

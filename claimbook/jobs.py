@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimbook.functions import as_of_date
 from claimbook.operators import billing, charges, dimensions, ledger, receipts
@@ -59,35 +58,27 @@ def _receipts(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_ledger_tables(
     spark: SparkSession, source_dir: str, as_of: AsOf = None, target_dir: str | None = None
 ) -> dict[str, DataFrame]:
-    """Rebuilds the published ledger and runs the declared data tests.
-
-    staged_receipts and both ledger sides are published as session views;
-    final_ledger is written in full (one job over both sides) and read back,
-    so rerunning after a stop rewrites the same table.  The data-test results
-    are written next to it.  The tests read the lazy models: Catalyst answers
-    the two that cannot fail (a join key that is never null, a literal row
-    type) without running the joins, and the receipt test reads the stored
-    receipt rows.  The billing lines enter only through that not-null test,
-    on the rows before numbering (numbering never adds or drops a row); the
-    numbered model is the billing_lines job.
+    """Builds and publishes all ledger models and runs the declared data tests on them.
+
+    billing_lines, both ledger sides and final_ledger are written as tables,
+    each read back by the next, and staged_receipts is a view of the export.
+    Every name is also a session view.  The data tests read what was stored.
     """
     src = _src(spark, source_dir)
+    lines = publish_table(billing.billing_lines(src), "billing_lines", target_dir)
     staged = publish_view(receipts.staged_receipts(src), "staged_receipts")
-    charge_side = publish_view(ledger.charge_ledger(src, as_of), "charge_ledger")
-    receipt_side = publish_view(ledger.receipt_ledger(src), "receipt_ledger")
+    charge_side = ledger.charge_ledger(src, as_of, billing.with_first_flags(lines))
+    charge_side = publish_table(charge_side, "charge_ledger", target_dir)
+    receipt_side = publish_table(ledger.receipt_ledger(src), "receipt_ledger", target_dir)
     final = publish_table(ledger.combine_sides(charge_side, receipt_side), "final_ledger", target_dir)
-    stored_receipts = final.where(F.col("row_type") == F.lit("R"))
-    tests = publish_table(
-        checks.data_test_summary(billing.billing_rows(src), staged, charge_side, stored_receipts, src["patients"]),
-        "ledger_data_tests",
-        target_dir,
-    )
+    tests = checks.data_test_summary(lines, staged, charge_side, receipt_side, src["patients"])
     return {
+        "billing_lines": lines,
         "staged_receipts": staged,
         "charge_ledger": charge_side,
         "receipt_ledger": receipt_side,
         "final_ledger": final,
-        "ledger_data_tests": tests,
+        "ledger_data_tests": publish_table(tests, "ledger_data_tests", target_dir),
     }
 
 
@@ -102,14 +93,8 @@ def final_ledger_view(spark: SparkSession, source_dir: str, as_of: AsOf = None)
 
 
 def ledger_data_tests(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    src = _src(spark, source_dir)
-    return checks.data_test_summary(
-        billing.billing_rows(src),
-        receipts.staged_receipts(src),
-        ledger.charge_ledger(src, as_of),
-        ledger.receipt_ledger(src),
-        src["patients"],
-    )
+    """The declared data tests, run on freshly built models."""
+    return build_ledger_tables(spark, source_dir, as_of)["ledger_data_tests"]
 
 
 # --- pieces of billing_lines ---------------------------------------------------
@@ -442,7 +427,9 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return checks.check_accepted_values(_charges(spark, source_dir, as_of), "row_type", ["C"])
+    """Checks the built charge ledger: on the lazy model Spark would answer from the literal row type."""
+    built = publish_table(_charges(spark, source_dir, as_of), "charge_ledger")
+    return checks.check_accepted_values(built, "row_type", ["C"])
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:

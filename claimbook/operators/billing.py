@@ -24,7 +24,7 @@ from claimbook.functions import age_in_days as _age_in_days
 from claimbook.functions import as_of_date
 from claimbook.operators.dimensions import attach_name, employee_names
 from claimbook.operators.numbering import numbered, numbered_by_pieces
-from claimbook.sources import Sources, shared_dir
+from claimbook.sources import Sources
 
 BILLING_LINE_COLUMNS = (
     "tran_id", "sr_id", "bill_no", "service_date", "total_amount", "patient_id", "ref_id",
@@ -181,7 +181,7 @@ def with_bill_rowid(df: DataFrame) -> DataFrame:
     return numbered(df, ["tran_id"], ["sr_id", *LINE_TIES], "rowid")
 
 
-def with_history_numbers(df: DataFrame, materialize: bool = True) -> DataFrame:
+def with_history_numbers(df: DataFrame) -> DataFrame:
     """ref_rowid and patient_rowid: numbers over all history by tran_id, sr_id.
 
     Both groups can be hot (every bill without a visit shares the null
@@ -191,13 +191,8 @@ def with_history_numbers(df: DataFrame, materialize: bool = True) -> DataFrame:
     k-th number in every numbering.  The numbers are computed on a narrow
     (tran_id, rowid, ref_id, patient_id) projection and join back on
     (tran_id, rowid), so the wide rows keep their partitioning by bill and
-    are never shuffled for numbering.  With `materialize` the rows are first
-    checkpointed to the session's checkpoint folder, so the numbering
-    branches read them instead of recomputing the joins.  Needs rowid.
+    are never shuffled for numbering.  Needs rowid.
     """
-    if materialize:
-        shared_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
     keys = df.select("tran_id", "rowid", "ref_id", "patient_id")
     order = ["tran_id", "rowid"]
     visits = numbered_by_pieces(keys, "ref_id", order, "ref_rowid").select("tran_id", "rowid", "ref_rowid")
@@ -207,14 +202,19 @@ def with_history_numbers(df: DataFrame, materialize: bool = True) -> DataFrame:
     return df.join(visits, ["tran_id", "rowid"], "inner").join(patients, ["tran_id", "rowid"], "inner")
 
 
-def billing_lines(src: Sources, materialize: bool = True) -> DataFrame:
-    """The published billing_lines model: 36 columns, numbered per bill, visit and patient.
+def billing_lines(src: Sources) -> DataFrame:
+    """The published billing_lines model: 36 columns, numbered per bill, visit and patient."""
+    return with_history_numbers(with_bill_rowid(billing_rows(src))).select(*BILLING_LINE_COLUMNS)
 
-    `materialize=False` keeps the model fully lazy (no checkpoint), for
-    callers that read only a few of its columns.
-    """
-    df = with_history_numbers(with_bill_rowid(billing_rows(src)), materialize)
-    return df.select(*BILLING_LINE_COLUMNS)
+
+def with_first_flags(model: DataFrame) -> DataFrame:
+    """Rows of the built billing_lines model, ready for the charge side: its numbers tell which line comes first."""
+    return model.withColumns(
+        {
+            "is_first_of_visit": F.col("ref_rowid") == F.lit(1),
+            "is_first_of_patient": F.col("patient_rowid") == F.lit(1),
+        }
+    )
 
 
 def surviving_bills(src: Sources) -> DataFrame:

@@ -33,6 +33,7 @@ from claimbook.functions import (
 from claimbook.operators.billing import billing_rows, first_line_flags, surviving_bills, with_bill_rowid
 from claimbook.operators.dimensions import attach_name, employee_names, primary_patient
 from claimbook.operators.numbering import numbered
+from claimbook.operators.joins import joinable
 from claimbook.operators.layout import KEY_COLUMNS
 from claimbook.sources import MONEY, MONEY_SUM, Sources
 
@@ -139,7 +140,7 @@ def bill_patients(src: Sources) -> DataFrame:
 
     Attaching the patient to the narrow header row, instead of to every
     line, means only headers travel to the patients; the wide lines stay
-    partitioned by bill.
+    partitioned by bill.  One patient can own a large share of all bills.
     """
     headers = src["bill_headers"].select("tran_id", F.col("patient_id").alias("_bill_patient"))
     pp = primary_patient(src).select(
@@ -149,6 +150,7 @@ def bill_patients(src: Sources) -> DataFrame:
         "patient_type",
         "patient_type_description",
     )
+    pp = joinable(pp, "_pp_patient_id")
     return headers.join(pp, headers["_bill_patient"] == pp["_pp_patient_id"], "inner").drop(
         "_bill_patient", "_pp_patient_id"
     )

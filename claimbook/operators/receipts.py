@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimbook.functions import ALL, ALL_CARRIERS, ALL_PLANS, PATIENT_PAID, display_name, money_sum
 from claimbook.operators.dimensions import primary_patient
+from claimbook.operators.joins import joinable
 from claimbook.operators.layout import KEY_COLUMNS
 from claimbook.sources import MONEY, Sources
 
@@ -42,7 +43,16 @@ def with_allocation_totals(receipts: DataFrame, src: Sources) -> DataFrame:
         F.col("amount").alias("alloc_amount"),
         F.col("over_paid").alias("alloc_over_paid"),
     )
-    return receipts.join(totals, receipts["receipt_id"] == totals["_alloc_receipt"], "left").drop("_alloc_receipt")
+    # Receipts without an id match nothing: a second key says so, and a hash spreads them over all tasks.
+    totals = joinable(totals, "_alloc_receipt").withColumn("_has_id", F.lit(True))
+    keyed = receipts.withColumns(
+        {
+            "_join_id": F.coalesce(F.col("receipt_id"), F.xxhash64("loaded_at", "patient_id", "amount")),
+            "_join_has_id": F.col("receipt_id").isNotNull(),
+        }
+    )
+    met = (F.col("_join_id") == F.col("_alloc_receipt")) & (F.col("_join_has_id") == F.col("_has_id"))
+    return keyed.join(totals, met, "left").drop("_alloc_receipt", "_has_id", "_join_id", "_join_has_id")
 
 
 def plan_key() -> Column:
@@ -135,6 +145,7 @@ def with_receipt_patient(receipts: DataFrame, src: Sources) -> DataFrame:
         F.col("patient_type"),
         F.col("patient_type_description"),
     )
+    pp = joinable(pp, "_pp_patient_id")
     r = receipts.withColumnRenamed("patient_id", "receipt_patient_id")
     by_patient = F.coalesce(
         (F.col("paid_by") == F.lit("P")) & F.col("receipt_patient_id").isNotNull(), F.lit(False)

@@ -42,18 +42,14 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) ->
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Distinct non-null values of child.`column` missing from parent.`field`, with n_rows."""
-    keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    missing = child.where(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("_parent_key"), "left_anti"
-    )
-    return missing.groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+    """Distinct non-null values of child.`column` missing from parent.`field`, with n_rows.
 
-
-def relationship_failures(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Rows (repeats included) whose non-null child.`column` is not in parent.`field`."""
+    Rows are counted per value first, so a value that fills half the table
+    meets the parents as one row.
+    """
     keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
+    counts = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
 
 
 def data_test_summary(
@@ -83,7 +79,9 @@ def data_test_summary(
         ),
         row(
             "receipt_ledger", "patient_id", "relationships",
-            count_rows(relationship_failures(receipt_ledger.select("patient_id"), "patient_id", patients, "id")),
+            check_relationships(receipt_ledger.select("patient_id"), "patient_id", patients, "id").agg(
+                F.coalesce(F.sum("n_rows"), F.lit(0)).alias("failures")
+            ),
         ),
     ]
     out = parts[0]
@@ -194,8 +192,7 @@ def reference_check(
     for col, k in zip(child_cols, pkeys):
         term = F.col(col) == F.col(k)
         cond = term if cond is None else cond & term
-    orphans = c.join(parent_keys, cond, "left_anti")
-    per_value = orphans.groupBy(*child_cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_value = c.groupBy(*child_cols).agg(F.count(F.lit(1)).alias("_n")).join(parent_keys, cond, "left_anti")
     child_label = "+".join(f"{child_table}.{col}" if i == 0 else col for i, col in enumerate(child_cols))
     return per_value.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,12 +43,21 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, name: str, target_dir: str | None = None) -> DataFrame:
-    """Rebuilds a published table in full and returns it read back.
+    """Builds a published table in full and returns it read back.
 
-    The write replaces the whole table, so rerunning after a stop yields the
-    same table; reading it back cuts the lineage of the model that built it.
+    Each run writes a folder of its own below `<target>/<name>`, which takes
+    the session's view `name` once it is complete.  Frames from earlier runs
+    stay readable, and a write that stops leaves the last table in place.
+    Older runs are kept until their owner removes them.
     """
     spark = df.sparkSession
-    path = table_path(spark, name, target_dir)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = os.path.join(table_path(spark, name, target_dir), f"run={started}-{uuid.uuid4().hex[:8]}")
+    df.write.parquet(path)
+    return publish_view(spark.read.parquet(path), name)
+
+
+def published(spark: SparkSession, name: str, target_dir: str | None = None) -> DataFrame:
+    """The last complete run of a published table, for other sessions than the one that built it."""
+    files = spark.read.parquet(table_path(spark, name, target_dir)).inputFiles()
+    return spark.read.parquet(max(os.path.dirname(f) for f in files))

@@ -18,16 +18,21 @@ from pyspark.sql import types as T
 from claimbook.sources.schemas import SOURCE_SCHEMAS
 
 
+def _require_columns(columns: list[str], schema: T.StructType) -> None:
+    present = {c.lower() for c in columns}
+    missing = [f.name for f in schema.fields if f.name not in present]
+    if missing:
+        raise ValueError(f"missing declared columns: {', '.join(missing)}")
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Casts the declared columns to their types, keeps extra columns after them.
 
     A declared column that the input lacks is an error: silently inventing it
     would hide a broken export.
     """
+    _require_columns(df.columns, schema)
     present = {c.lower(): c for c in df.columns}
-    missing = [f.name for f in schema.fields if f.name not in present]
-    if missing:
-        raise ValueError(f"missing declared columns: {', '.join(missing)}")
     declared = [F.col(present[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]
     extra = [F.col(c) for c in df.columns if c.lower() not in {f.name for f in schema.fields}]
     return df.select(*declared, *extra)
@@ -36,14 +41,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_source(spark: SparkSession, source_dir: str, name: str, keep_extra_columns: bool = False) -> DataFrame:
     """Reads one source table, `<source_dir>/<name>.parquet`, with its declared types.
 
-    By default the declared schema is handed to the reader, so no file footer
-    is read to infer one and only declared columns exist.  With
-    `keep_extra_columns` the stored schema is inferred and conformed, keeping
-    any extra export columns after the declared ones.
+    A declared column that the files lack raises an error, as the reader would
+    fill it with nulls.  By default only declared columns exist; with
+    `keep_extra_columns` the stored schema is conformed, keeping any extra
+    export columns after the declared ones.
     """
     path = os.path.join(source_dir, f"{name}.parquet")
+    exported = spark.read.parquet(path)
     if keep_extra_columns:
-        return conform(spark.read.parquet(path), SOURCE_SCHEMAS[name])
+        return conform(exported, SOURCE_SCHEMAS[name])
+    _require_columns(exported.columns, SOURCE_SCHEMAS[name])
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
 
 

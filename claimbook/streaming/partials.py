@@ -45,7 +45,9 @@ def read_partials(spark: SparkSession, table_dir: str, schema: T.StructType) ->
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType(), True)])
     try:
         return spark.read.schema(full).parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

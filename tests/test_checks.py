@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from claimbook.operators import ledger
+from claimbook.operators import billing, ledger
 from claimbook.plans import checks
 from helpers import bill, line, payer, receipt, rows, world
 
@@ -34,9 +34,7 @@ def test_summary_counts_failures(spark):
         receipts=[receipt(1), receipt(1), receipt(None), receipt(2, paid_by="I")],
     )
     summary = checks.data_test_summary(
-        ledger.charge_ledger(src, dt.date(2024, 3, 31)).select("row_type").join(
-            ledger.charge_ledger(src, dt.date(2024, 3, 31)).select("row_type"), "row_type", "left_semi"
-        ).selectExpr("1 AS tran_id"),
+        billing.billing_lines(src),
         src["receipts"],
         ledger.charge_ledger(src, dt.date(2024, 3, 31)),
         ledger.receipt_ledger(src),

@@ -30,6 +30,10 @@ def test_piecewise_numbers_equal_row_number(spark):
 
 def test_numbering_plan_never_windows_over_the_group_alone(spark):
     df = spark.range(100).select((F.col("id") % 3).alias("g"), F.col("id").alias("t"))
-    plan = numbered_by_pieces(df, "g", ["t"], "rn", piece_width=8)._jdf.queryExecution().executedPlan().toString()
-    # the only window over the bare group runs on the per-piece counts, one row per piece
-    assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+    plan = numbered_by_pieces(df, "g", ["t"], "rn", piece_width=8)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert len(windows) == 2
+    # the row numbers run inside a piece; the window over the bare group sums the counts of pieces
+    numbers, sums = sorted(windows, key=lambda line: "row_number" not in line)
+    assert "row_number" in numbers and "_piece" in numbers.rsplit("], [", 2)[1]
+    assert "sum(_n" in sums and "row_number" not in sums

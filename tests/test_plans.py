@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimbook import jobs
 from claimbook.operators import ledger
-from claimbook.sources import Sources
+from claimbook.sources import Sources, published
 from conftest import data_dir
 
 AS_OF = dt.date(2024, 12, 31)
@@ -67,5 +67,5 @@ def test_final_ledger_rerun_rebuilds_the_same_tables(spark, tmp_path):
     first = sorted(map(tuple, jobs.final_ledger(spark, data_dir("odd"), AS_OF, target).collect()), key=str)
     again = sorted(map(tuple, jobs.final_ledger(spark, data_dir("odd"), AS_OF, target).collect()), key=str)
     assert first == again
-    tests = {(r["model"], r["test"]): r["failures"] for r in spark.read.parquet(f"{target}/ledger_data_tests").collect()}
+    tests = {(r["model"], r["test"]): r["failures"] for r in published(spark, "ledger_data_tests", target).collect()}
     assert len(tests) == 5 and tests[("billing_lines", "not_null")] == 0

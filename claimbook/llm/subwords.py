@@ -30,7 +30,7 @@ SPACE = "▁"
 #: The rank of a pair that makes no piece.
 NEVER = 2**31 - 1
 #: Bytes of text segmented together; words repeat within, so longer slices save work.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 #: Segmentations that one word can get under one seed.
 VARIANTS = 8
 

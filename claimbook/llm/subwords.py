@@ -24,13 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from claimbook.llm.frames import column_bytes
-
 SPACE = "▁"
 #: The rank of a pair that makes no piece.
 NEVER = 2**31 - 1
 #: Bytes of text segmented together; words repeat within, so longer slices save work.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_500_000
 #: Segmentations that one word can get under one seed.
 VARIANTS = 8
 
@@ -282,7 +280,7 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, see
         vocabulary = Vocabulary(*shared.value)
         for batch in batches:
             ids, at = batch.column("doc_id"), 0
-            for texts in _slices(column_bytes(batch, "text")):
+            for texts in _slices(t.as_py() or b"" for t in batch.column("text").cast(pa.binary())):
                 pieces, counts = encode_texts(texts, vocabulary, dropout, seed)
                 same = [d == t for d, t in zip(decode_pieces(pieces, counts, vocabulary), texts)]
                 offsets = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))

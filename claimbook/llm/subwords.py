@@ -29,6 +29,8 @@ SPACE = "▁"
 NEVER = 2**31 - 1
 #: Bytes of text segmented together; words repeat within, so longer slices save work.
 SLICE_BYTES = 1_500_000
+#: What an Arrow batch of whole texts holds at most; Spark keeps several of them outside its heap for every task.
+BATCH_BYTES = "8m"
 #: Segmentations that one word can get under one seed.
 VARIANTS = 8
 
@@ -272,8 +274,10 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, see
 
     A null or empty text has no pieces.  Repeated rows and equal texts get equal
     pieces under one seed; another seed, say per epoch, gives another variant.
-    The vocabulary is broadcast; its size is the model's, not the data's.
+    The vocabulary is broadcast; its size is the model's, not the data's.  The
+    session's Arrow batches are held to `BATCH_BYTES` from here on.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(load_vocabulary(model_file)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,7 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="claimbook", description="Run a ledger job over an export folder.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
-    parser.add_argument("source_dir", nargs="?", help="folder holding <table>.parquet for the twelve tables")
+    parser.add_argument("source_dir", nargs="?", help="folder holding <table>.parquet for the source tables")
     parser.add_argument("--as-of", help="aging date (YYYY-MM-DD), default today")
     parser.add_argument("--out", help="write the result as Parquet to this folder (replaced in full)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")

@@ -1,6 +1,6 @@
 """Runnable jobs: one function per published model, report or check.
 
-Each job takes a SparkSession and the folder that holds the twelve source
+Each job takes a SparkSession and the folder that holds the source
 tables (`<source_dir>/<table>.parquet`) and returns a lazy DataFrame; the
 caller decides whether to show, count or write it.  `final_ledger` is the
 exception that also writes: it rebuilds the published ledger tables.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.functions import as_of_date
 from claimbook.operators import billing, charges, dimensions, ledger, receipts
-from claimbook.plans import checks, reports
+from claimbook.plans import checks, claims, intake, reports
 from claimbook.sources import Sources, publish_table, publish_view
 
 AsOf = _dt.date | str | None
@@ -494,3 +494,41 @@ def union_distinct(spark: SparkSession, source_dir: str, as_of: AsOf = None) ->
     """
     src = _src(spark, source_dir)
     return ledger.union_distinct(ledger.charge_ledger(src, as_of), ledger.receipt_ledger(src))
+
+
+# --- intake, claims and statements ---------------------------------------------------
+
+
+def billing_intake(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Stores the accepted and the quarantined rows of an export and counts them."""
+    return intake.take_in(_src(spark, source_dir), target_dir)
+
+
+def charge_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.charge_leakage(_src(spark, source_dir))
+
+
+def patient_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return reports.patient_statements(ledger.charge_ledger(src), src["patients"])
+
+
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return reports.month_close_restatement(ledger.charge_ledger(src), src["receipts"])
+
+
+def credit_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    return claims.credit_balances(_src(spark, source_dir))
+
+
+def denial_rate_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return claims.denial_rate_by_carrier(_src(spark, source_dir))
+
+
+def payment_lag_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return claims.payment_lag_by_carrier(_src(spark, source_dir))
+
+
+def denial_risk(spark: SparkSession, source_dir: str, cutoff: _dt.date | str = "2024-01-01") -> DataFrame:
+    return claims.denial_risk(_src(spark, source_dir), cutoff)

@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimbook.sources import Sources
+from claimbook.functions import money
+from claimbook.operators import billing, charges
+from claimbook.sources import MONEY_SUM, Sources
 
 # --- generic rules --------------------------------------------------------------
 
@@ -346,3 +348,45 @@ def bills_without_lines(src: Sources) -> DataFrame:
     return src["bill_headers"].join(lines, "tran_id", "left_anti").select(
         "tran_id", "bill_no", "patient_id", "office_id", "service_from", "total_amt"
     )
+
+
+# --- charges on their way into the ledger -------------------------------------------
+
+CHARGE_FATES = (
+    "no bill", "unknown code", "unknown patient", "adjustment bill", "no payer line", "no charge line", "charged", "doubled",
+)
+
+
+def charge_leakage(src: Sources) -> DataFrame:
+    """Where each bill line's amount ends: charged once, lost on the way, or counted twice.
+
+    Bill lines count once however often they were exported; each takes the
+    first fate that applies.  All fates are always listed.
+    """
+    ins_first = F.col("ins_min_line_id")
+    first = F.when(F.coalesce(ins_first, F.lit(0)) != 0, ins_first).otherwise(F.col("min_line_id"))
+    rows = charges.charge_rows(src).withColumn("v_charges", charges.charge_measure_columns()["v_charges"])
+    reached = rows.groupBy("tran_id", "sr_id").agg(
+        F.max(F.coalesce(F.col("adjustment_bill") == "Y", F.lit(False))).alias("adjustment"),
+        F.max("has_payer_line").alias("has_payer"),
+        F.count_if(F.col("line_id") == first).alias("n_charge_lines"),
+        F.sum("v_charges").alias("in_ledger"),
+    )
+    coded = billing.with_procedure(billing.coded_lines(src), src).select("tran_id", "sr_id", F.lit(True).alias("coded")).distinct()
+    billed = src["bill_headers"].select("tran_id", F.lit(True).alias("billed")).distinct()
+    lines = src["bill_lines"].groupBy("tran_id", "sr_id").agg(F.max("amount").alias("amount"))
+    lines = lines.join(billed, "tran_id", "left").join(coded, ["tran_id", "sr_id"], "left").join(reached, ["tran_id", "sr_id"], "left")
+    n = F.col("n_charge_lines")
+    fate = F.lit("doubled")
+    for name, applies in reversed(
+        list(zip(CHARGE_FATES, (F.col("billed").isNull(), F.col("coded").isNull(), n.isNull(), F.col("adjustment"), ~F.col("has_payer"), n == 0, n == 1)))
+    ):
+        fate = F.when(applies, F.lit(name)).otherwise(fate)
+    found = lines.select(fate.alias("fate"), F.lit(1).alias("n"), "amount", "in_ledger")
+    listed = src.spark.range(1).select(F.explode(F.array(*map(F.lit, CHARGE_FATES))).alias("fate"), F.lit(0).alias("n"))
+    totals = found.unionByName(listed, allowMissingColumns=True).groupBy("fate").agg(
+        F.sum("n").alias("line_count"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("line_amount"),
+        F.coalesce(F.sum("in_ledger"), F.lit(0)).cast(MONEY_SUM).alias("ledger_charges"),
+    )
+    return totals.withColumn("difference", money(F.col("ledger_charges") - F.col("line_amount")))

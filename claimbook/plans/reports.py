@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimbook.functions import money, money_sum, month_start, ratio
+from claimbook.functions import display_name, money, money_sum, month_start, ratio
 from claimbook.operators.receipts import with_receipt_members
 from claimbook.sources import MONEY_SUM, Sources
 
@@ -258,3 +258,65 @@ def days_in_ar_by_office(charges: DataFrame, as_of: Column, window_days: int = 9
     )
     daily = F.col("recent_charges").cast("double") / F.lit(float(window_days))
     return agg.withColumn("days_in_ar", F.when(daily > 0, F.col("total_balance_due").cast("double") / daily))
+
+
+def patient_statements(charges: DataFrame, patients: DataFrame) -> DataFrame:
+    """One statement per patient who owes money, with every open service.
+
+    Services are summed before a patient's rows meet, so a statement gathers
+    only what it prints.
+    """
+    service = ["patient_id", "bill_no", "actual_date", "billing_id", "cpt_descr"]
+    billed, adjusted = F.sum("charges"), F.sum("adjustment_plus")
+    services = charges.groupBy(*service).agg(
+        money(F.coalesce(billed + adjusted, billed, adjusted)).alias("charges"),
+        money_sum(F.col("total_write_off")).alias("write_off"),
+        money_sum(F.col("ins_net_revenue")).alias("ins_paid"),
+        money_sum(F.col("pat_net_revenue")).alias("pat_paid"),
+        money_sum(F.col("pat_balance_due")).alias("balance"),
+        money_sum(F.col("open_credit")).alias("credit"),
+    )
+    by_date = F.struct("actual_date", "bill_no", "billing_id", "cpt_descr", "charges", "write_off", "ins_paid", "pat_paid", "balance")
+    printed = ("bill_no", "actual_date", "billing_id", "cpt_descr", "charges", "write_off", "ins_paid", "pat_paid", "balance")
+    statements = services.groupBy("patient_id").agg(
+        money_sum(F.col("balance")).alias("amount_due"),
+        money_sum(F.col("credit")).alias("open_credit"),
+        F.sort_array(F.collect_list(F.when(F.col("balance") > 0, by_date))).alias("items"),
+    )
+    names = patients.groupBy(F.col("id").alias("patient_id")).agg(F.min(F.struct("patient_no", "lastname", "firstname")).alias("p"))
+    return statements.where("amount_due > 0").join(names, "patient_id", "left").select(
+        "patient_id",
+        F.col("p.patient_no").alias("patient_no"),
+        display_name("p.lastname", "p.firstname").alias("patient"),
+        "amount_due",
+        "open_credit",
+        F.transform("items", lambda i: F.struct(*[i[c].alias(c) for c in printed])).alias("items"),
+    )
+
+
+def month_close_restatement(charges: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Charges and receipts of each month as known at its end, and as known now."""
+
+    def known(month_of: str, amount: str, *entered: str) -> tuple[Column, Column]:
+        in_time = F.lit(True)
+        for day in entered:
+            in_time = in_time & (F.to_date(day) <= F.last_day(month_of))
+        return F.when(in_time, F.col(amount)), F.col(amount)
+
+    months = None
+    for rows, kind, day, amount, entered in (
+        (charges, "charges", "actual_date", "charges", ("billheader_created_date", "billdetail_created_date")),
+        (receipts, "receipts", "receipt_date", "amount", ("loaded_at",)),
+    ):
+        at_close, now = known(day, amount, *entered)
+        part = rows.where(F.col(day).isNotNull()).groupBy(month_start(day).alias("month")).agg(
+            money_sum(at_close).alias(f"{kind}_at_close"), money_sum(now).alias(f"{kind}_now")
+        )
+        months = part if months is None else months.unionByName(part, allowMissingColumns=True)
+    sums = ("charges_at_close", "charges_now", "receipts_at_close", "receipts_now")
+    totals = months.groupBy("month").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM).alias(c) for c in sums])
+    return totals.select(
+        "month",
+        "charges_at_close", "charges_now", money(F.col("charges_now") - F.col("charges_at_close")).alias("charges_change"),
+        "receipts_at_close", "receipts_now", money(F.col("receipts_now") - F.col("receipts_at_close")).alias("receipts_change"),
+    )

@@ -1,4 +1,4 @@
-"""Declared column types of the twelve billing-system export tables.
+"""Declared column types of the fourteen billing-system export tables.
 
 Money is decimal(18,2), ids are bigint, dates are date and entry times are
 timestamps without time zone, so that taking the calendar date of an entry
@@ -111,6 +111,23 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("amount", MONEY),
         ("refund_amount", MONEY),
     ),
+    "allocation_postings": _struct(
+        ("tran_id", ID),
+        ("srv_tran_id", ID),
+        ("srv_sr_id", ID),
+        ("line_id", ID),
+        ("posted_date", DATE),
+    ),
+    "claim_responses": _struct(
+        ("response_id", ID),
+        ("tran_id", ID),
+        ("sr_id", ID),
+        ("line_id", ID),
+        ("response_date", DATE),
+        ("billed_amt", MONEY),
+        ("paid_amt", MONEY),
+        ("adjusted_amt", MONEY),
+    ),
     "patients": _struct(
         ("id", ID),
         ("referral_party_id", ID),

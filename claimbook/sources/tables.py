@@ -56,7 +56,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str, keep_extra_colu
 
 @dataclass
 class Sources:
-    """The twelve source tables of one export, read lazily by name.
+    """The source tables of one export, read lazily by name.
 
     Tables can also be supplied directly (for example as in-memory test
     rows or streaming micro-batches) through `tables`; those are conformed to

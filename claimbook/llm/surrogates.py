@@ -42,11 +42,21 @@ WORD = "[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-я]+"
 NAME = re.compile(rf"\b(?:(?:{TITLE})\.? (?:({'|'.join(GENDER)}) )?({WORD})|({'|'.join(GENDER)}) ({WORD}))\b")
 MAIL = re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 ACCOUNT = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
-#: Runs of digits with the marks that group them; what they are is told by their form.
-NUMBER = re.compile(r"(?<![\w.])\+?\(?\d[\d ().-]{5,}\d(?![\w]|\.\d)")
-IP = re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)")
-SOCIAL = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}")
-PHONE = re.compile(r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d)[\d .-]{5,}\d|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}([.-])\d{3}\1\d{4}|0\d{2,4}[ /-]\d[\d ]{4,}\d")
+#: Only texts with such a run are searched for numbers.
+DIGITS = re.compile(r"\d[\d ()./-]{5,}\d")
+#: No number starts or ends within a word, a longer number or a fraction, but others may stand right beside it.
+START, END = r"(?<![\w.+])", r"(?!\w|\.\d)"
+IP = re.compile(rf"{START}(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d){END}")
+CARD = re.compile(rf"{START}(?:\d{{13,19}}|\d{{4}}([ -])\d{{4}}\1\d{{4}}\1\d{{1,7}}|\d{{4}}([ -])\d{{6}}\2\d{{5}}){END}")
+SOCIAL = re.compile(rf"{START}(?!000|666|9)\d{{3}}-(?!00)\d\d-(?!0000)\d{{4}}{END}")
+LOCAL = r"\(\d{3}\) ?\d{3}[ .-]\d{4}|(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}"
+DATE = r"\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-]\d{2,4}"
+#: Where a phone number written in groups ends although digits follow.
+NEXT = rf"(?! (?:{DATE}|{LOCAL}|0\d{{2,4}}[ /-]\d[\d ]{{4,}}\d)(?!\d))"
+PHONE = re.compile(
+    rf"(?<![\w.])(?:\+1[ .-]?(?:\(\d{{3}}\)|\d{{3}})[ .-]?\d{{3}}[ .-]?\d{{4}}|{LOCAL}"
+    rf"|\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?(?:\d{NEXT}[ .-]?){{4,11}}\d|0\d{{2,4}}[ /-](?:\d{NEXT} ?){{5,10}}\d){END}"
+)
 
 
 class Entity(NamedTuple):
@@ -67,15 +77,37 @@ def _account_rest(value: str) -> int:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
 
 
-def _number_kind(text: str) -> str | None:
-    digits = re.sub(r"\D", "", text)
-    if IP.fullmatch(text):
-        return "ip"
-    if SOCIAL.fullmatch(text):
-        return "social"
-    if 13 <= len(digits) <= 19 and re.fullmatch(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5}", text) and not luhn_rest(digits):
-        return "card"
-    return "phone" if 8 <= len(digits) <= 15 and PHONE.fullmatch(text) else None
+def _account(value: str) -> str | None:
+    """The account number at the start of `value`, which may have taken in groups that follow it."""
+    while value and _account_rest(value) != 1:
+        value = value.rpartition(" ")[0]
+    return value if len(value) > 11 else None
+
+
+def _card(value: str) -> str | None:
+    return None if luhn_rest(re.sub(r"\D", "", value)) else value
+
+
+def _phone(value: str) -> str | None:
+    return value if 8 <= sum(map(str.isdigit, value)) <= 15 else None
+
+
+#: Kinds in the order of how certain their form is; each is searched for in what the ones before it left.
+NUMBERS = (("account", ACCOUNT, _account), ("ip", IP, str), ("card", CARD, _card), ("social", SOCIAL, str), ("phone", PHONE, _phone))
+
+
+def _find_numbers(text: str) -> list[Entity]:
+    found: list[Entity] = []
+    for kind, pattern, checked in NUMBERS if DIGITS.search(text) else NUMBERS[:1]:
+        edges = [0, *(x for e in found for x in (e.start, e.end)), len(text)]
+        for at, end in zip(edges[::2], edges[1::2]):
+            while m := pattern.search(text, at, end):
+                at = m.start() + 1
+                if value := checked(m[0]):
+                    at = m.start() + len(value)
+                    found.append(Entity(kind, value, m.start(), at))
+        found.sort(key=lambda e: e.start)
+    return found
 
 
 def find_entities(text: str | None) -> list[Entity]:
@@ -85,10 +117,7 @@ def find_entities(text: str | None) -> list[Entity]:
     found = []
     if "@" in text:
         found += [Entity("mail", m[0], *m.span()) for m in MAIL.finditer(text)]
-    for m in NUMBER.finditer(text):
-        if kind := _number_kind(m[0]):
-            found.append(Entity(kind, m[0], *m.span()))
-    found += [Entity("account", m[0], *m.span()) for m in ACCOUNT.finditer(text) if _account_rest(m[0]) == 1]
+    found += _find_numbers(text)
     for m in NAME.finditer(text):
         for group, kind in ((1, "given"), (2, "surname"), (3, "given"), (4, "surname")):
             if m[group]:

@@ -7,6 +7,9 @@ get different ones: surrogates are checked against each other and against all
 real values of the corpus, and drawn again until none clash.  Given names are
 exchanged within their gender and script, surnames within their script; numbers
 keep their grouping and stay valid.
+
+A personal name is known by a title or a listed given name before it; once known,
+its parts are replaced in the whole text.  Names that never stand so are not found.
 """
 
 from __future__ import annotations
@@ -38,8 +41,14 @@ SYLLABLES = {
 }
 GENDER = {name: group for group, names in GIVEN.items() for name in names}
 TITLE = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora"
-WORD = "[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-я]+"
-NAME = re.compile(rf"\b(?:(?:{TITLE})\.? (?:({'|'.join(GENDER)}) )?({WORD})|({'|'.join(GENDER)}) ({WORD}))\b")
+UPPER, LOWER = "A-ZÀ-ÖØ-ÞА-ЯЁ", "a-zß-öø-ÿа-яё"
+#: One part of a name, such as Miller, O'Brien, McDonald or Smith-Jones.
+PART = rf"(?<!\w)(?:[{UPPER}]['’])?[{UPPER}][{LOWER}]+(?:['’-]?[{UPPER}][{LOWER}]+)*(?!\w)"
+#: What may stand between the parts of a name: initials and the small words of surnames.
+BETWEEN = rf"(?: (?:[{UPPER}]\.|van|von|der|den|de|del|della|di|da|la|le|bin|al))*[ ]"
+NAME = re.compile(rf"\b(?:(?:{TITLE})\b\.?(?:{BETWEEN}{PART})+|(?:{'|'.join(GENDER)})(?:{BETWEEN}{PART})+)")
+PARTS = re.compile(PART)
+TITLES = frozenset(TITLE.split("|"))
 MAIL = re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 ACCOUNT = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 #: Only texts with such a run are searched for numbers.
@@ -118,10 +127,9 @@ def find_entities(text: str | None) -> list[Entity]:
     if "@" in text:
         found += [Entity("mail", m[0], *m.span()) for m in MAIL.finditer(text)]
     found += _find_numbers(text)
-    for m in NAME.finditer(text):
-        for group, kind in ((1, "given"), (2, "surname"), (3, "given"), (4, "surname")):
-            if m[group]:
-                found.append(Entity("given" if m[group] in GENDER else kind, m[group], *m.span(group)))
+    names = {part for m in NAME.finditer(text) for part in PARTS.findall(m[0])} - TITLES
+    if names:  # a name's parts mean the same person wherever else the text has them
+        found += [Entity("given" if m[0] in GENDER else "surname", m[0], *m.span()) for m in PARTS.finditer(text) if m[0] in names]
     clear, at = [], 0
     for entity in sorted(found, key=lambda e: (e.start, -e.end)):
         if entity.start >= at:

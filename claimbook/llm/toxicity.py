@@ -127,14 +127,18 @@ def _calibrate(rows: np.ndarray, labels: np.ndarray) -> tuple[list[float], list[
     return w.tolist(), centre.tolist(), spread.tolist()
 
 
-def fit(examples: Iterable[tuple[bytes, int]]) -> ToxicityModel:
-    """Trains on (text, 0 or 1) examples: every other one for the dictionaries, the rest for the thresholds."""
+def fit(examples: Iterable[tuple[bytes, int]], stands_for: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
+    """Trains on (text, 0 or 1) examples: every other one for the dictionaries, the rest for the thresholds.
+
+    `stands_for` is how many labelled documents each ordinary and each toxic
+    example stands for, so that scores follow the true mix of a sampled table.
+    """
     texts: tuple[list[bytes], list[bytes]] = ([], [])
     for text, label in examples:
         texts[label].append(text)
     ordinary, toxic = (t[::2] for t in texts)
-    known = texts[0] + texts[1]
-    base = len(texts[1]) / max(1, len(known))
+    true = [len(t) * n for t, n in zip(texts, stands_for)]
+    base = true[1] / (sum(true) or 1)
     if not ordinary or not toxic or not texts[0][1::2] or not texts[1][1::2] or not (wording := _toxic_wording(toxic, ordinary)):
         return ToxicityModel(b"", b"", None, [], [], base)
     plain = _dictionary([w for t in ordinary for w in windows(t)][::3], ORDINARY_BYTES)
@@ -143,6 +147,7 @@ def fit(examples: Iterable[tuple[bytes, int]]) -> ToxicityModel:
     rest = [(t, y) for y in (0, 1) for t in texts[y][1::2]]
     rows = np.array([_features(t, *pair) for t, _ in rest], float)
     weights, centre, spread = _calibrate(rows, np.array([y for _, y in rest], float))
+    weights[-1] += math.log(stands_for[1] / stands_for[0])
     return model._replace(weights=weights, centre=centre, spread=spread)
 
 
@@ -174,12 +179,13 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").where(~held_out(F.col("doc_id")))
     usable = usable.select(F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int").alias("label"))
+    total = dict(usable.groupBy("label").count().collect())
     by_hash = (F.xxhash64("labelled_id"), "labelled_id", "label")
     chosen = usable.where("label = 0").orderBy(*by_hash).limit(sample_rows)
     chosen = chosen.union(usable.where("label = 1").orderBy(*by_hash).limit(sample_rows))
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("content")).join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
     rows = rows.select("content", "label", F.xxhash64("labelled_id").alias("place")).orderBy("place", "label", "content")
-    return fit((bytes(r.content or b""), r.label) for r in rows.toLocalIterator())
+    return fit(((bytes(r.content or b""), r.label) for r in rows.toLocalIterator()), tuple(max(1.0, total.get(y, 0) / sample_rows) for y in (0, 1)))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:

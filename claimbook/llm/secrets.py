@@ -72,12 +72,28 @@ def _neighbours() -> set[str]:
 ADJACENT = _neighbours()
 
 
-def _character_bits(ch: str) -> float:
-    if ch.isdigit():
-        return math.log2(10)
-    if ch.isascii() and ch.isalpha():
-        return math.log2(26)
-    return math.log2(33) if ch.isascii() else 12.0
+#: Small letters, capitals, digits and marks: how many characters each class has, and what one costs in every union of classes.
+SMALL, CAPITAL, DIGIT, MARK = 1, 2, 4, 8
+ALPHABETS = {
+    union: math.log2(sum(n for kind, n in ((SMALL, 26), (CAPITAL, 26), (DIGIT, 10), (MARK, 33)) if union & kind)) for union in range(1, 16)
+}
+OTHER_BITS = 12.0  # a character outside ASCII
+#: What eight random small letters cost, a little less; eight characters from a larger alphabet cost more.
+MIN_BITS = 37.5
+
+
+def _character_class(ch: str) -> int:
+    """The class of an ASCII character, 0 for others."""
+    if not ch.isascii():
+        return 0
+    return DIGIT if ch.isdigit() else MARK if not ch.isalpha() else SMALL if ch.islower() else CAPITAL
+
+
+def _random_bits(text: str) -> float:
+    """The cost of guessing every character from the smallest alphabet that has them all."""
+    kinds = [_character_class(ch) for ch in text]
+    drawn = sum(kind > 0 for kind in kinds)
+    return (drawn * ALPHABETS[sum(set(kinds))] if drawn else 0.0) + OTHER_BITS * (len(text) - drawn)
 
 
 @lru_cache(maxsize=4)
@@ -91,7 +107,8 @@ def guess_bits(value: str, words: tuple[str, ...] = tuple(WORDS)) -> float:
 
     `best[j]` is the least cost of the first j characters.  Every piece ending
     anywhere is relaxed from its start, so the work grows with the value's
-    length times the longest word.
+    length times the longest word.  Characters between pieces are guessed from
+    one alphabet for the whole span, `spans` having the least cost for each.
     """
     n, plain = len(value), value.lower()
     plain = plain if len(plain) == n else value  # a few letters change length in lower case
@@ -102,13 +119,24 @@ def guess_bits(value: str, words: tuple[str, ...] = tuple(WORDS)) -> float:
         if value[i].isdigit() and (m := DATE.match(value, i)):
             dates[i] = m.end()
     best = [0.0] + [math.inf] * n
+    after_piece = best[:]
+    spans = dict.fromkeys(ALPHABETS, math.inf)
 
     def relax(i: int, j: int, bits: float) -> None:
-        best[j] = min(best[j], best[i] + bits + (PIECE_BITS if i else 0.0))
+        after_piece[j] = min(after_piece[j], best[i] + bits + (PIECE_BITS if i else 0.0))
+        best[j] = min(best[j], after_piece[j])
 
     walk = period_end = 0
     for i in range(n):
-        best[i + 1] = min(best[i + 1], best[i] + _character_bits(value[i]))
+        kind = _character_class(value[i])
+        for union, bits in ALPHABETS.items():
+            if not kind or union & kind:
+                spans[union] = min(spans[union], after_piece[i]) + (bits if kind else OTHER_BITS)
+            elif kind == CAPITAL and union & SMALL:  # a capital in front only is a common habit
+                spans[union] = after_piece[i] + 1.0 + bits
+            else:
+                spans[union] = math.inf
+        best[i + 1] = min(best[i + 1], *spans.values())
         for j in range(i + 3, min(n, i + longest) + 1):
             for text, leet in ((plain[i:j], 0.0), (unleet[i:j], 1.5)):
                 if text in ranks:
@@ -133,7 +161,7 @@ def guess_bits(value: str, words: tuple[str, ...] = tuple(WORDS)) -> float:
                 while end < n and value[end] == value[end - period]:
                     end += 1
                 if (times := (end - i) // period) >= 2 and end - i >= 3:
-                    relax(i, i + times * period, sum(map(_character_bits, value[i : i + period])) + math.log2(times))
+                    relax(i, i + times * period, _random_bits(value[i : i + period]) + math.log2(times))
                     period_end = max(period_end, end - period)
     return best[n]
 
@@ -146,7 +174,7 @@ class Secret(NamedTuple):
     bits: float | None
 
 
-def find_secrets(text: str | None, min_bits: float = 40.0) -> list[Secret]:
+def find_secrets(text: str | None, min_bits: float = MIN_BITS) -> list[Secret]:
     """All secrets of a whole text, by start and then kind; offsets count code points.
 
     Patterns match leftmost and without overlap per kind.  A value in
@@ -172,7 +200,7 @@ def find_secrets(text: str | None, min_bits: float = 40.0) -> list[Secret]:
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def redact_text(text: str | None, mark: str = "[SECRET]", min_bits: float = 40.0) -> str | None:
+def redact_text(text: str | None, mark: str = "[SECRET]", min_bits: float = MIN_BITS) -> str | None:
     """The text with every secret value replaced by `mark`; overlapping secrets make one mark."""
     if not text or not (found := find_secrets(text, min_bits)):
         return text
@@ -190,7 +218,7 @@ SPANS_SCHEMA = (
 )
 
 
-def scan_documents(docs: DataFrame, min_bits: float = 40.0) -> DataFrame:
+def scan_documents(docs: DataFrame, min_bits: float = MIN_BITS) -> DataFrame:
     """One row per input row with its secrets as `kind:start:end` lists and counts.
 
     A null or empty text has no secrets; repeated rows each give a row; a null

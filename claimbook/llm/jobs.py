@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimbook.llm import chunks, mixing, neighbours, repeats, secrets, simhash, subwords, surrogates, toxicity, warc
+from claimbook.llm import (
+    chunks, divergence, mixing, neighbours, prefixes, repeats, secrets, simhash, subwords, suffixes, surrogates, toxicity, warc,
+)
 from claimbook.llm.frames import read_table
 
 
@@ -58,3 +60,18 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def surrogate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with personal data replaced by surrogates."""
     return surrogates.replace_entities(read_table(spark, source_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document once byte strings of 400 that also stand elsewhere are removed."""
+    return suffixes.repeated_bytes_report(read_table(spark, source_dir, "documents"))
+
+
+def conversation_trie(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every beginning that conversations share, and the tokens saved by handling it once."""
+    return prefixes.prefix_trie(read_table(spark, source_dir, "conversations"))
+
+
+def source_divergences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return divergence.divergences(read_table(spark, source_dir, "documents"))

@@ -29,7 +29,7 @@ SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Text bytes that are split at once, and rows of counts that a task merges before it passes them on.
 SLICE_BYTES, MERGE_ROWS = 8 << 20, 1 << 20
 #: Rows of counts in one columnar shard, roughly; cells of its matrix that are compared at once.
-SHARD_ROWS, BLOCK_CELLS = 500_000, 1 << 21
+SHARD_ROWS, BLOCK_CELLS = 50_000, 1 << 21
 UNIT, SMOOTHING = 1_000_000_000, 5
 GROUP, TERM = ["lang", "source"], ["lang", "source", "term"]
 

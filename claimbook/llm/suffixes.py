@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -154,12 +155,13 @@ class Shard:
     def __init__(self, length: int) -> None:
         self.length, self.reach = length, length - length // 2
         self.width = self.reach + length
-        self.file, self.waiting, self.rows, self.groups = tempfile.TemporaryFile(), [], [], []
+        self.file, self.waiting = tempfile.TemporaryFile(), []
+        self.rows, self.groups = array("q"), array("q")  # four numbers a row, and its anchor
 
     def add(self, group: int, row: int | None, start: int, left: int, right: int, around: bytes) -> None:
         before = self.reach - left
         self.waiting.append(bytes([BEYOND]) * before + around + bytes([BEYOND]) * (self.width - before - len(around)))
-        self.rows.append((-1 if row is None else row, start - before, before, before + right))
+        self.rows.extend((-1 if row is None else row, start - before, before, before + right))
         self.groups.append(group)
         if len(self.waiting) == FILE_ROWS:
             self._write()
@@ -173,16 +175,16 @@ class Shard:
 
     def _column(self, c: int) -> np.ndarray:
         size = self.width * FILE_ROWS
-        parts = [os.pread(self.file.fileno(), FILE_ROWS, at * size + c * FILE_ROWS) for at in range(-(-len(self.rows) // FILE_ROWS))]
-        return np.frombuffer(b"".join(parts), np.uint8)[: len(self.rows)]
+        parts = [os.pread(self.file.fileno(), FILE_ROWS, at * size + c * FILE_ROWS) for at in range(-(-len(self.groups) // FILE_ROWS))]
+        return np.frombuffer(b"".join(parts), np.uint8)[: len(self.groups)]
 
     def repeated(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, start, end) of the bytes that repeated strings cover around each anchor."""
         if self.waiting:
             self._write()
         self.file.flush()
-        n, group = len(self.rows), np.array(self.groups, np.int64)
-        row, origin, low, high = np.array(self.rows, np.int64).reshape(-1, 4).T
+        n, group = len(self.groups), np.array(self.groups)
+        row, origin, low, high = np.array(self.rows).reshape(-1, 4).T
         follows = np.concatenate((group[1:] == group[:-1], [False]))  # holds for every column, as groups keep their places
         order, shared = np.arange(n), np.zeros(n + 1, np.int32)
         first, last = np.full(n, self.width), np.full(n, -1)
@@ -229,12 +231,12 @@ def _covered(around: DataFrame, length: int) -> DataFrame:
                     continue
                 if key != last:
                     group, last = group + 1, key
-                    if len(shard.rows) >= SHARD_ROWS:
+                    if len(shard.groups) >= SHARD_ROWS:
                         yield _spans(*shard.repeated())
                         shard = Shard(length)
                 shard.add(group, row, start, left, right, text)
             yield _spans(*(np.array(done, np.int64).reshape(-1, 3).T))
-        if shard.rows:
+        if shard.groups:
             yield _spans(*shard.repeated())
 
     return around.mapInArrow(run, "row bigint, start int, end int")

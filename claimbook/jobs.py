@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.functions import as_of_date
 from claimbook.operators import billing, charges, dimensions, ledger, receipts
-from claimbook.plans import checks, claims, intake, reports
-from claimbook.sources import Sources, publish_table, publish_view
+from claimbook.plans import checks, claims, coding, identity, intake, receivables, reports
+from claimbook.sources import Sources, publish_table, publish_view, stored
 
 AsOf = _dt.date | str | None
 
@@ -427,8 +427,8 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Checks the built charge ledger: on the lazy model Spark would answer from the literal row type."""
-    built = publish_table(_charges(spark, source_dir, as_of), "charge_ledger")
+    """Checks stored rows: on the lazy model Spark would answer from the literal row type."""
+    built = stored(_charges(spark, source_dir, as_of), "checked-charge-ledger")
     return checks.check_accepted_values(built, "row_type", ["C"])
 
 
@@ -532,3 +532,40 @@ def payment_lag_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def denial_risk(spark: SparkSession, source_dir: str, cutoff: _dt.date | str = "2024-01-01") -> DataFrame:
     return claims.denial_risk(_src(spark, source_dir), cutoff)
+
+
+# --- receivables, coding and identity ------------------------------------------------
+
+
+def time_to_payment_curve(spark: SparkSession, source_dir: str, as_of: _dt.date | str = "2024-12-31") -> DataFrame:
+    return receivables.time_to_payment_curve(_src(spark, source_dir), as_of)
+
+
+def balance_by_month_end(
+    spark: SparkSession, source_dir: str, first: _dt.date | str = "2019-01-31", last: _dt.date | str = "2024-12-31"
+) -> DataFrame:
+    return receivables.balance_by_month_end(_src(spark, source_dir), first, last)
+
+
+def unapplied_cash_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receivables.unapplied_cash_matching(_src(spark, source_dir))
+
+
+def underpaid_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receivables.underpaid_claims(_src(spark, source_dir))
+
+
+def procedure_bundles(spark: SparkSession, source_dir: str, min_share: float = 0.0001) -> DataFrame:
+    return coding.procedure_bundles(_src(spark, source_dir), min_share)
+
+
+def unusual_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return coding.unusual_charges(_src(spark, source_dir))
+
+
+def duplicate_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.duplicate_patients(_src(spark, source_dir))
+
+
+def inferred_visits(spark: SparkSession, source_dir: str, gap: int = 1) -> DataFrame:
+    return identity.inferred_visits(_src(spark, source_dir), gap)

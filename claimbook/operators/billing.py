@@ -24,7 +24,7 @@ from claimbook.functions import age_in_days as _age_in_days
 from claimbook.functions import as_of_date
 from claimbook.operators.dimensions import attach_name, employee_names
 from claimbook.operators.numbering import numbered, numbered_by_pieces
-from claimbook.sources import Sources
+from claimbook.sources import Sources, stored
 
 BILLING_LINE_COLUMNS = (
     "tran_id", "sr_id", "bill_no", "service_date", "total_amount", "patient_id", "ref_id",
@@ -203,8 +203,13 @@ def with_history_numbers(df: DataFrame) -> DataFrame:
 
 
 def billing_lines(src: Sources) -> DataFrame:
-    """The published billing_lines model: 36 columns, numbered per bill, visit and patient."""
-    return with_history_numbers(with_bill_rowid(billing_rows(src))).select(*BILLING_LINE_COLUMNS)
+    """The published billing_lines model: 36 columns, numbered per bill, visit and patient.
+
+    The joined rows are stored once; the numbers per visit and patient are then
+    drawn from four columns of that table instead of joining the sources again.
+    """
+    rows = with_bill_rowid(billing_rows(src)).select(*[c for c in BILLING_LINE_COLUMNS if c not in ("ref_rowid", "patient_rowid")])
+    return with_history_numbers(stored(rows, "billing-rows")).select(*BILLING_LINE_COLUMNS)
 
 
 def with_first_flags(model: DataFrame) -> DataFrame:

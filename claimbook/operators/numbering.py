@@ -80,3 +80,19 @@ def numbered(df: DataFrame, group_cols: list[str], order_cols: list[str | Column
     """Plain row_number for groups that are bounded by nature (the lines of one bill)."""
     w = Window.partitionBy(*group_cols).orderBy(*[_asc(c) for c in order_cols])
     return df.withColumn(name, F.row_number().over(w))
+
+
+def total_before(df: DataFrame, group_col: str, date_col: str, order_cols: list[str], value_col: str, name: str) -> DataFrame:
+    """Adds `name`, the sum of `value_col` over the group's earlier rows by date (nulls last) and `order_cols`.
+
+    Rows are summed up within a month, and months by their totals, so a group
+    with a large share of all rows is spread over its months.
+    """
+    month = f"_{name}_month"
+    keyed = df.withColumn(month, F.coalesce(F.date_format(date_col, "yyyyMM").cast("int"), F.lit(2**31 - 1)))
+    within = Window.partitionBy(group_col, month).orderBy(date_col, *order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(group_col).orderBy(month).rowsBetween(Window.unboundedPreceding, -1)
+    totals = keyed.groupBy(group_col, month).agg(F.sum(value_col).alias("_total"))
+    totals = totals.select(group_col, month, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    summed = keyed.withColumn("_within", F.coalesce(F.sum(value_col).over(within), F.lit(0)))
+    return summed.join(totals, [group_col, month]).withColumn(name, F.col("_within") + F.col("_before")).drop(month, "_within", "_before")

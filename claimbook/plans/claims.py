@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.functions import PATIENT_LINE, PATIENT_RESPONSIBLE, money, money_sum, ratio
-from claimbook.sources import MONEY, Sources
+from claimbook.sources import MONEY, Sources, stored
 
 PAYER_LINE = ["tran_id", "sr_id", "line_id"]
 #: Answers that a plan or code needs before its own denial rate weighs as much as the overall one.
@@ -42,18 +42,22 @@ def refused(billed: Column, adjusted: Column) -> Column:
     return F.coalesce((billed > 0) & (adjusted >= billed), F.lit(False))
 
 
+def latest_answers(src: Sources) -> DataFrame:
+    """The last answer to each payer line's claim, and whether it refuses the claim."""
+    latest = F.max(F.struct("response_date", "response_id", "billed_amt", "adjusted_amt"))  # a null date is earliest
+    answers = src["claim_responses"].groupBy(*PAYER_LINE).agg(latest.alias("answer")).select(*PAYER_LINE, "answer.*")
+    return answers.withColumn("denied", refused(F.col("billed_amt"), F.col("adjusted_amt")))
+
+
 def denial_rate_by_carrier(src: Sources) -> DataFrame:
     """How many insurer payer lines each carrier answered, and refused in its latest answer."""
-    latest = F.max(F.struct("response_date", "response_id", "billed_amt", "adjusted_amt"))  # a null date is earliest
-    answers = src["claim_responses"].groupBy(*PAYER_LINE).agg(latest.alias("answer"))
-    answers = answers.select(*PAYER_LINE, refused(F.col("answer.billed_amt"), F.col("answer.adjusted_amt")).alias("denied"))
-    counts = carrier_lines(src).join(answers, PAYER_LINE, "left").groupBy("carrier_id", "insurance_carrier").agg(
+    counts = carrier_lines(src).join(latest_answers(src), PAYER_LINE, "left").groupBy("carrier_id", "insurance_carrier").agg(
         F.count("*").alias("payer_line_count"), F.count("denied").alias("answered_lines"), F.count_if("denied").alias("denied_lines")
     )
     return counts.withColumn("denial_rate", ratio(F.col("denied_lines"), F.col("answered_lines")))
 
 
-def _payments(src: Sources) -> DataFrame:
+def payments(src: Sources) -> DataFrame:
     """Ids of receipts that are payments; one of unknown type is none."""
     return src["receipts"].where("payment_type <> 'A'").select(F.col("receipt_id").alias("tran_id")).distinct()
 
@@ -62,19 +66,24 @@ def first_payment_dates(src: Sources) -> DataFrame:
     """The day on which each payer line's first payment was posted."""
     allocation = ["tran_id", "srv_tran_id", "srv_sr_id", "line_id"]
     posted = src["allocation_postings"].where("posted_date IS NOT NULL")
-    posted = posted.join(src["receipt_allocations"].select(*allocation), allocation, "left_semi").join(_payments(src), "tran_id", "left_semi")
+    posted = posted.join(src["receipt_allocations"].select(*allocation), allocation, "left_semi").join(payments(src), "tran_id", "left_semi")
     by_line = posted.groupBy(F.col("srv_tran_id").alias("tran_id"), F.col("srv_sr_id").alias("sr_id"), "line_id")
     return by_line.agg(F.min("posted_date").alias("first_payment"))
 
 
-def payment_lag_by_carrier(src: Sources) -> DataFrame:
-    """Days from service to the first payment of insurer payer lines; negative when paid in advance."""
+def service_dates(src: Sources) -> DataFrame:
+    """(tran_id, sr_id, served): the shown service date of each bill line that has one."""
     headers = src["bill_headers"].select("tran_id", "service_from")
     on_line = F.col("form_flag").eqNullSafe("U")
     served = src["bill_lines"].select("tran_id", "sr_id", "form_flag", "service_date").join(headers, "tran_id", "left")
     served = served.select("tran_id", "sr_id", F.when(on_line, F.col("service_date")).otherwise(F.col("service_from")).alias("served"))
+    return served.where("served IS NOT NULL").distinct()
+
+
+def payment_lag_by_carrier(src: Sources) -> DataFrame:
+    """Days from service to the first payment of insurer payer lines; negative when paid in advance."""
     paid = carrier_lines(src).join(first_payment_dates(src), PAYER_LINE)
-    lags = paid.join(served.where("served IS NOT NULL").distinct(), ["tran_id", "sr_id"])
+    lags = paid.join(service_dates(src), ["tran_id", "sr_id"])
     lags = lags.withColumn("lag", F.datediff("first_payment", "served"))
     return lags.groupBy("carrier_id", "insurance_carrier").agg(
         F.count("lag").alias("paid_lines"), F.avg("lag").alias("avg_days"), F.median("lag").alias("median_days")
@@ -88,7 +97,7 @@ def credit_balances(src: Sources) -> DataFrame:
     charges = src["bill_lines"].select("tran_id", "sr_id", "amount").distinct().groupBy("tran_id").agg(money_sum(F.col("amount")).alias("charges"))
     written_off = src["payer_lines"].select(*PAYER_LINE, "adjusted_amt").distinct().groupBy("tran_id")
     written_off = written_off.agg(money_sum(F.col("adjusted_amt")).alias("written_off"))
-    paid = src["receipt_allocations"].join(_payments(src), "tran_id", "left_semi").groupBy(F.col("srv_tran_id").alias("tran_id")).agg(
+    paid = src["receipt_allocations"].join(payments(src), "tran_id", "left_semi").groupBy(F.col("srv_tran_id").alias("tran_id")).agg(
         money_sum(F.when(patient, amount)).alias("pat_paid"), money_sum(F.when(~patient, amount)).alias("ins_paid")
     )
     bills = src["bill_headers"].select("tran_id", "patient_id").distinct()
@@ -121,6 +130,7 @@ def denial_risk(src: Sources, cutoff: _dt.date | str = "2024-01-01") -> DataFram
         refused(F.col("answer.billed_amt"), F.col("answer.adjusted_amt")).alias("denied"),
         F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("insurance_id", "line_id", "form.billing_id", "form.form_flag")]).alias("values"),
     )
+    lines = stored(lines, "answered-lines")  # learned from and rated below
     past = lines.where(F.col("answered") < day)
     overall = past.agg((F.count_if("denied") + 1) / (F.count("*") + 2)).scalar()
 

@@ -7,12 +7,11 @@ carry the reason, so that someone can mend the export.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimbook.operators.joins import joinable
-from claimbook.sources import Sources, publish_table
+from claimbook.sources import Sources, publish_table, stored
 
 REASON = "quarantine_reason"
 BILL_LINE = ["tran_id", "sr_id"]
@@ -31,10 +30,9 @@ def _flag_known(rows: DataFrame, keys: list[str], parents: DataFrame, parent_key
 
 
 def _publish(rows: DataFrame, reason: Column, helpers: list[str], name: str, target_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    judged = rows.withColumn(REASON, reason).drop(*helpers).persist(StorageLevel.DISK_ONLY)
+    judged = stored(rows.withColumn(REASON, reason).drop(*helpers), f"judged-{name}")
     accepted = publish_table(judged.where(F.col(REASON).isNull()).drop(REASON), f"accepted_{name}", target_dir)
     quarantined = publish_table(judged.where(F.col(REASON).isNotNull()), f"quarantined_{name}", target_dir)
-    judged.unpersist()
     return accepted, quarantined
 
 

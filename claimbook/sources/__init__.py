@@ -1,7 +1,7 @@
 """Source tables, their declared types, and publishing of models."""
 
 from claimbook.sources.schemas import MONEY, MONEY_SUM, SOURCE_SCHEMAS, SOURCE_TABLES
-from claimbook.sources.sinks import publish_table, publish_view, published, shared_dir
+from claimbook.sources.sinks import publish_table, publish_view, published, shared_dir, stored
 from claimbook.sources.tables import Sources, conform, read_source
 
 __all__ = [
@@ -16,4 +16,5 @@ __all__ = [
     "publish_view",
     "read_source",
     "shared_dir",
+    "stored",
 ]

@@ -13,6 +13,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,22 +43,36 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def publish_table(df: DataFrame, name: str, target_dir: str | None = None) -> DataFrame:
-    """Builds a published table in full and returns it read back.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes an intermediate table once, so that everything built on it reads it instead of its sources.
 
-    Each run writes a folder of its own below `<target>/<name>`, which takes
-    the session's view `name` once it is complete.  Frames from earlier runs
-    stay readable, and a write that stops leaves the last table in place.
-    Older runs are kept until their owner removes them.
+    It lies in a fresh folder of the shared one, which lost executors don't take with them.
     """
-    spark = df.sparkSession
-    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = os.path.join(table_path(spark, name, target_dir), f"run={started}-{uuid.uuid4().hex[:8]}")
+    path = os.path.join(shared_dir(df.sparkSession), "intermediate", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return publish_view(spark.read.parquet(path), name)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish_table(df: DataFrame, name: str, target_dir: str | None = None) -> DataFrame:
+    """Replaces a published table in full and returns it read back.
+
+    Each run writes its rows to a folder of its own, `<target>/<name>/<run>`.
+    Once they are complete, the run's name is added to `<target>/<name>/published`,
+    and that makes it the table: `published` and the session's view `name` read
+    the last run named there and no other.  So a run that stops changes
+    nothing, and frames from earlier runs stay readable.  Replaced runs are kept
+    until their owner removes them.
+    """
+    spark = df.sparkSession
+    folder = table_path(spark, name, target_dir)
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(os.path.join(folder, run))
+    spark.range(0, 1, 1, 1).select(F.lit(run)).write.mode("append").text(os.path.join(folder, "published"))
+    return publish_view(spark.read.parquet(os.path.join(folder, run)), name)
 
 
 def published(spark: SparkSession, name: str, target_dir: str | None = None) -> DataFrame:
-    """The last complete run of a published table, for other sessions than the one that built it."""
-    files = spark.read.parquet(table_path(spark, name, target_dir)).inputFiles()
-    return spark.read.parquet(max(os.path.dirname(f) for f in files))
+    """The published table as its last complete run left it; also for other sessions than the one that built it."""
+    folder = table_path(spark, name, target_dir)
+    run = spark.read.text(os.path.join(folder, "published")).agg(F.max("value")).first()[0]
+    return spark.read.parquet(os.path.join(folder, run))

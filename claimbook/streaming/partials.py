@@ -96,6 +96,18 @@ def start_partial_sums(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_partial(summarize(batch), table_dir, batch_id)
 
+    return start_batches(stream, per_batch, checkpoint_dir, query_name, available_now, processing_time)
+
+
+def start_batches(
+    stream: DataFrame,
+    per_batch: Callable[[DataFrame, int], None],
+    checkpoint_dir: str,
+    query_name: str | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Starts a stream that hands every micro-batch with its id to `per_batch`."""
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
     if query_name:
         writer = writer.queryName(query_name)

@@ -21,7 +21,7 @@ from claimbook.operators.ledger import conform_ledger
 from claimbook.operators.receipts import receipt_ledger_side
 from claimbook.plans.reports import office_daily_receipts
 from claimbook.sources import MONEY_SUM, SOURCE_SCHEMAS, Sources
-from claimbook.streaming.partials import merged, start_partial_sums
+from claimbook.streaming.partials import BATCH_COLUMN, merged, read_partials, start_batches, start_partial_sums, write_partial
 
 OFFICE_DAILY_SCHEMA = T.StructType(
     [
@@ -138,3 +138,36 @@ def receipt_ledger_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The receipt ledger from the written partials, in the ledger's column order."""
     sums = tuple(name for name, _ in MEASURE_TYPES)
     return conform_ledger(merged(spark, table_dir, LEDGER_SCHEMA, KEY_COLUMNS, sums))
+
+
+# --- receipts without repeated loads -------------------------------------------------------
+
+RECEIPT_FIELDS = tuple(f for f in SOURCE_SCHEMAS["receipts"].fieldNames() if f != "loaded_at")
+CLEAN_SCHEMA = T.StructType([*SOURCE_SCHEMAS["receipts"].fields, T.StructField("fingerprint", T.LongType())])
+
+
+def start_clean_receipts(stream: DataFrame, table_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Adds each arriving receipt to a written table unless it stands there already.
+
+    Loads that agree in everything but `loaded_at` are one receipt, however far
+    apart they arrive; the first load's time stays.  The table itself is the
+    memory, so nothing expires and no state store grows: a batch looks up the
+    fingerprints of its own receipts, and compares whole rows where one is met.
+    """
+    spark = stream.sparkSession
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy(*RECEIPT_FIELDS).agg(F.min("loaded_at").alias("loaded_at"))
+        arrived = arrived.withColumn("fingerprint", F.xxhash64(*RECEIPT_FIELDS))
+        before = read_partials(spark, table_dir, CLEAN_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id)  # a replay finds its own rows, too
+        same = arrived["fingerprint"] == before["fingerprint"]
+        for name in RECEIPT_FIELDS:
+            same &= arrived[name].eqNullSafe(before[name])
+        write_partial(arrived.join(before, same, "left_anti"), table_dir, batch_id)
+
+    return start_batches(stream, per_batch, checkpoint_dir, **trigger)
+
+
+def clean_receipts_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every receipt once, with the time of its first load."""
+    return read_partials(spark, table_dir, CLEAN_SCHEMA).select(*SOURCE_SCHEMAS["receipts"].fieldNames())

@@ -36,6 +36,31 @@ def test_publishing_again_keeps_earlier_frames(spark, tmp_path):
     assert spark.table("numbers").count() == published(spark, "numbers", str(tmp_path)).count() == 5
 
 
+def test_a_rebuild_replaces_the_stored_table(spark, tmp_path):
+    for _ in range(2):
+        built = jobs.build_ledger_tables(spark, data_dir("odd"), AS_OF, str(tmp_path))
+        intake_counts = {(r["table_name"], r["outcome"]): r["row_count"] for r in rows(jobs.billing_intake(spark, data_dir("odd"), str(tmp_path)))}
+    assert published(spark, "final_ledger", str(tmp_path)).count() == built["final_ledger"].count()
+    assert published(spark, "accepted_receipts", str(tmp_path)).count() == intake_counts["receipts", "accepted"]
+
+
+def test_an_unfinished_run_is_no_table(spark, tmp_path):
+    publish_table(spark.range(3), "numbers", str(tmp_path))
+    spark.range(9).write.parquet(str(tmp_path / "numbers" / "99991231T000000000000-stopped"))  # written, but never named as published
+    assert published(spark, "numbers", str(tmp_path)).count() == 3
+
+
+def test_checks_leave_the_published_ledger_alone(spark):
+    publish_table(spark.range(2), "charge_ledger")
+    jobs.check_accepted_values(spark, data_dir("odd"), AS_OF).collect()
+    assert spark.table("charge_ledger").count() == published(spark, "charge_ledger").count() == 2
+
+
+def test_billing_lines_read_their_joins_back(spark):
+    plan = billing.billing_lines(Sources(spark, data_dir("odd")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "form_flag" not in plan and "case_billing_id" not in plan  # numbers come from the stored rows, not from the sources again
+
+
 def test_missing_declared_column_is_named(spark, tmp_path):
     read_source(spark, data_dir("odd"), "bill_lines").drop("amount").write.parquet(str(tmp_path / "bill_lines.parquet"))
     with pytest.raises(ValueError, match="amount"):

@@ -102,3 +102,15 @@ def test_compaction_keeps_totals(spark, tmp_path):
     compact(spark, out, folded_dir, streams.OFFICE_DAILY_SCHEMA, streams.OFFICE_DAILY_KEYS, streams.OFFICE_DAILY_SUMS)
     assert multiset(streams.office_daily_table(spark, folded_dir).collect()) == before
     assert read_partials(spark, folded_dir, streams.OFFICE_DAILY_SCHEMA).select("batch_id").distinct().count() == 1
+
+
+def test_repeated_loads_count_once(spark, tmp_path):
+    # Made-up receipts: a load repeated within a batch and months later, one that differs in its memo, and one without an id.
+    landing, clean, checkpoint = (str(tmp_path / p) for p in ("landing", "clean", "checkpoint"))
+    first = [receipt(1, loaded_at=dt.datetime(2024, 1, 9)), receipt(1, loaded_at=dt.datetime(2024, 1, 6)), receipt(None, loaded_at=dt.datetime(2024, 1, 7))]
+    later = [receipt(1, loaded_at=dt.datetime(2024, 11, 1)), receipt(1, memo="x", loaded_at=dt.datetime(2024, 11, 1)), receipt(None, loaded_at=dt.datetime(2024, 12, 7))]
+    for rows in (first, later, later):
+        table(spark, "receipts", rows).coalesce(1).write.mode("append").parquet(landing)
+        streams.start_clean_receipts(streams.source_stream(spark, landing, "receipts", 1), clean, checkpoint).awaitTermination()
+    want = table(spark, "receipts", [first[1], first[2], later[1]])
+    assert multiset(streams.clean_receipts_table(spark, clean).collect()) == multiset(want.collect())

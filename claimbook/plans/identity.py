@@ -28,8 +28,8 @@ def _accented() -> tuple[str, str]:
 
 def plain_name(name: str) -> Column:
     """A name without case, accents and surrounding white space; null if nothing is left."""
-    bare = F.lower(F.upper(F.translate(name, *_accented())))
-    bare = F.regexp_replace(F.translate(bare, *_accented()), r"\p{M}+", "")
+    bare = F.lower(F.translate(F.upper(name), *_accented()))  # upper case first: it writes out letters like the German sharp s
+    bare = F.regexp_replace(bare, r"\p{M}+", "")
     return F.nullif(F.regexp_replace(bare, r"(?U)^\s+|\s+$", ""), F.lit(""))
 
 

@@ -11,12 +11,14 @@ digests they share.
 from __future__ import annotations
 
 import hashlib
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,6 @@ LEAST, USUAL, MOST = 16, 64, 256
 STRICT, LENIENT = np.uint32(0xFF000000), np.uint32(0xF0000000)
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b]), 1) for b in range(256)], np.uint32)
 BLOCK = 1 << 20
-#: Documents in one range of ids, roughly.
-RANGE_ROWS = 4096
 
 
 def _candidates(text: bytes) -> tuple[list[int], list[int]]:
@@ -79,28 +79,25 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - k] + following[:k]
 
 
-def in_id_order(docs: DataFrame) -> DataFrame:
+def in_id_order(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     """(range, follows, doc_id, text): id ranges that each end with the row that comes next.
 
-    Ranges are cut at quantiles of the ids, so a shuffle places them evenly, and
-    each range's first row also goes, marked, to the range before.  The last
-    range gets the first row of all.
+    There are as many ranges as shuffle partitions, however many documents, cut
+    at quantiles of the ids.  Each range's first row also goes, marked, to the
+    range before; the last range gets the first row of all.
     """
-    order = F.coalesce(F.col("doc_id"), F.lit(-(2**63))).alias("place")
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("place", order)
-    places = rows.select("place")
-    n = max(1, places.count() // RANGE_ROWS)
-    cuts = sorted(set(places.approxQuantile("place", [i / n for i in range(1, n)], 0.2 / n))) if n > 1 else []
-    in_range = F.size(F.filter(F.array(*[F.lit(int(c)) for c in cuts]), lambda c: c <= F.col("place"))) if cuts else F.lit(0)
-    rows = rows.withColumn("range", in_range)
+    spark = docs.sparkSession
+    order = F.coalesce(F.col("doc_id"), F.lit(-(2**63))).cast("bigint").alias("place")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), order)
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = sorted(set(rows.approxQuantile("place", [i / n for i in range(1, n)], 0.2 / n))) if n > 1 else []
+    rows = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="place", outputCol="range").transform(rows) if cuts else rows.withColumn("range", F.lit(0.0))
     heads = [tuple(r) for r in rows.groupBy("range").agg(F.min("place")).orderBy("range").collect()]  # one row a range
-    before = [(place, heads[i - 1][0]) for i, (_, place) in enumerate(heads)] or [(0, 0)]
-    heads_of = docs.sparkSession.createDataFrame(before, "place bigint, before int")
+    before = [(place, heads[i - 1][0]) for i, (_, place) in enumerate(heads)] or [(0, 0.0)]
+    heads_of = spark.createDataFrame(before, "place bigint, before double")
     following = rows.join(F.broadcast(heads_of), "place").withColumn("range", F.col("before")).drop("before")
     both = rows.withColumn("follows", F.lit(False)).unionByName(following.withColumn("follows", F.lit(True)))
-    return both.repartition(max(n, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "range").sortWithinPartitions(
-        "range", "follows", "place", "text"
-    )
+    return both.repartition(n, "range").sortWithinPartitions("range", "follows", "place", "text")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:

@@ -146,22 +146,11 @@ def mix_report(docs: DataFrame) -> DataFrame:
 def training_order(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: one row per pass over a document, range-sorted by training position.
 
-    Keeps all columns of `docs`.  The pass in which a source meets its target
-    ends within one document, whose text is cut after the words still due.
+    Keeps all rows' columns and texts as they are.  In the last pass, a source
+    meets its target within one document; that one is taken whole if at least
+    half of it is due, else left out.  Documents without words are left out.
     """
     mixed = mix(docs, carry=docs.columns, **options).where(F.col("taken") > 0)
     passes = mixed.select("kept", "size", "taken", F.posexplode("positions").alias("pass", "position"))
-    due = F.least(F.col("size"), F.col("taken") - F.col("pass") * F.col("size")).cast("int")
-    text = F.col("kept.text")
-    words = F.filter(F.split(text, "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
-    cut = F.when(due < F.col("size"), F.array_join(F.slice(words, 1, due), " ")).otherwise(text)
-    ordered = passes.select("kept", cut.alias("text"), "position").orderBy("position")
-    columns = []
-    for name in docs.columns:
-        if name == "text":
-            columns.append(F.col("text"))
-        elif name == "n_chars":
-            columns.append(F.char_length("text").cast(docs.schema[name].dataType).alias(name))
-        else:
-            columns.append(F.col("kept").getField(name).alias(name))
-    return ordered.select(columns)
+    due = F.col("taken") - F.col("pass") * F.col("size")
+    return passes.where(2 * due >= F.col("size")).orderBy("position").select("kept.*")

@@ -243,16 +243,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of `docs` without those that a near duplicate with a smaller doc_id stands for.
+    """One row of each near-duplicate group, the one with the smallest doc_id; all other rows stay.
 
-    Only ids that go are joined, as most stay.  Rows that repeat an id count
-    once; rows without an id can't be told apart and all stay.
+    Rows are told apart by number, not by id: different texts under one id both
+    stay, rows without an id come after those with one.  `docs` should come from
+    stored files, as rows are numbered in reading order.
     """
-    found = near_duplicates(docs, shingle_words, radius)
-    gone = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct(), "duplicates")
-    kept = docs.join(gone, docs.doc_id == gone.gone_id, "left_anti")
-    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again")), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, kept.doc_id == repeated.again, "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, kept.doc_id == repeated.again, "left_anti").unionByName(once)
+    row = "_near_duplicate_row"
+    rows = docs.withColumn(row, F.monotonically_increasing_id())
+    found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words, radius).select(F.col("doc_id").alias(row), "component_id")
+    members = stored(found.join(rows.select(row, F.col("doc_id").cast("bigint").alias("doc_id")), row), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    stays = members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1").select("component_id", F.col(f"first.{row}").alias("stays"))
+    gone = members.join(stays, "component_id").where(F.col(row) != F.col("stays")).select(row)
+    return rows.join(stored(gone, "duplicates"), row, "left_anti").drop(row)

@@ -2,25 +2,29 @@
 
 Byte-pair encoding merges the best-ranked pair of neighbouring symbols until
 none is left.  With merge-dropout each candidate merge is skipped when a keyed
-hash of the seed, the word and the candidate's place falls below the dropout
-rate, so a word gets varied segmentations that all decode to the same text and
-that any rerun repeats.
+hash of the seed, the text, the word's place in it and the candidate's place in
+the word falls below the dropout rate.  So every occurrence of a word draws its
+own segmentation; all decode to the same text, and any rerun repeats them.
 
 Pieces never reach over the start of a word, so words are segmented on their
-own, each distinct (word, variant) once per slice of text, and all at the same
-time: every round merges the best candidate of every word.
+own.  Each distinct word is segmented once without dropout; an occurrence that
+skips none of those merges ends up the same and shares the result, the others
+are segmented one by one.  Short words go through the agenda side by side, every
+round merging the best candidate of each; a long run without blanks has an
+agenda of its own, a heap, so that its time hardly grows faster than its length.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -31,8 +35,8 @@ NEVER = 2**31 - 1
 SLICE_BYTES = 1_500_000
 #: What an Arrow batch of whole texts holds at most; Spark keeps several of them outside its heap for every task.
 BATCH_BYTES = "8m"
-#: Segmentations that one word can get under one seed.
-VARIANTS = 8
+#: Characters from which on a word gets a heap of its own.
+LONG = 64
 
 
 def default_model() -> str:
@@ -46,6 +50,7 @@ class Vocabulary(NamedTuple):
     size: int
     symbols: np.ndarray  # by code point
     pairs: list[tuple[np.ndarray, np.ndarray]]  # hash tables of left * 2**32 + right, and the piece that each pair makes
+    merges: dict[int, int]  # the same as one dictionary, for lookups one at a time
     ranks: np.ndarray  # by piece, lower merges first
     byte_ids: np.ndarray
     texts: np.ndarray  # UTF-8 bytes of all pieces, one after another
@@ -117,7 +122,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     ranks = np.empty(size, np.int64)
     ranks[order] = np.arange(size)
     return Vocabulary(
-        size, symbols, _tables(pairs), ranks, byte_ids,
+        size, symbols, _tables(pairs), pairs, ranks, byte_ids,
         np.frombuffer(b"".join(texts), np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in texts]))),
         not any("\n" in piece and len(piece) > 1 for piece in ids),
     )
@@ -136,18 +141,78 @@ def _gather(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.n
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
 
 
-def segment(
-    points: np.ndarray, sizes: np.ndarray, keys: np.ndarray, vocabulary: Vocabulary, dropout: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all words, one after another, and each word's number of pieces.
+def _kept(keys: np.ndarray, left: np.ndarray, right: np.ndarray, piece: np.ndarray, dropout: float) -> np.ndarray:
+    """Which candidate merges are not skipped; `left` and `right` are where their two symbols begin in the word."""
+    place = left << 40 ^ right << 20 ^ piece
+    chance = (keys ^ place.view(np.uint64) * SPREAD) * np.uint64(0xD6E8FEB86659FD93)
+    return (chance ^ chance >> np.uint64(32)) * SPREAD >= np.uint64(min(dropout, 1.0) * (2**64 - 2**12))
 
-    `points` are the words' code points and `sizes` their lengths.  All words take one step of the agenda per round: their best candidate by
-    rank, leftmost among equals.  `keys` seeds the dropout of each word.
-    """
-    v, limit = vocabulary, np.uint64(min(dropout, 1.0) * (2**64 - 2**12))
+
+class Segments(NamedTuple):
+    """Symbols left in each word, and the merges that made them, both ordered by word."""
+
+    symbols: np.ndarray
+    owner: np.ndarray
+    merged: np.ndarray  # rows of word, begin of the left and of the right symbol, piece
+
+
+def segment(points: np.ndarray, sizes: np.ndarray, keys: np.ndarray, vocabulary: Vocabulary, dropout: float) -> Segments:
+    """Segments words given by their code points and lengths; `keys` seeds the dropout of each word."""
+    long = sizes >= LONG
+    if not long.any():
+        return _segment_together(points, sizes, keys, vocabulary, dropout)
+    starts = np.cumsum(sizes) - sizes
+    short = np.flatnonzero(~long)
+    part = _segment_together(_gather(starts[short], sizes[short], points), sizes[short], keys[short], vocabulary, dropout)
+    parts = [Segments(part.symbols, short[part.owner], np.concatenate((short[part.merged[:1]], part.merged[1:])))]
+    for w in np.flatnonzero(long).tolist():
+        symbols, merged = _segment_alone(points[starts[w] : starts[w] + sizes[w]], keys[w : w + 1], vocabulary, dropout)
+        parts.append(Segments(symbols, np.full(len(symbols), w), np.concatenate((np.full((1, merged.shape[1]), w), merged))))
+    symbols, owner = np.concatenate([p.symbols for p in parts]), np.concatenate([p.owner for p in parts])
+    merged = np.concatenate([p.merged for p in parts], axis=1)
+    order = np.argsort(owner, kind="stable")
+    return Segments(symbols[order], owner[order], merged[:, np.argsort(merged[0], kind="stable")])
+
+
+def _segment_alone(points: np.ndarray, key: np.ndarray, v: Vocabulary, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    """One word by an agenda of its own: a heap of candidates by rank, leftmost among equals."""
+    symbols, n = v.symbols[points].tolist(), len(points)
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    seed, limit, mask, spread = int(key[0]), int(min(dropout, 1.0) * (2**64 - 2**12)), 2**64 - 1, int(SPREAD)
+    ranks, merges, agenda, merged = v.ranks, v.merges, [], []
+
+    def skipped(left: int, right: int, piece: int) -> bool:
+        chance = (seed ^ (left << 40 ^ right << 20 ^ piece) * spread & mask) * 0xD6E8FEB86659FD93 & mask
+        return (chance ^ chance >> 32) * spread & mask < limit
+
+    def propose(left: int) -> None:
+        right = after[left]
+        piece = merges.get(symbols[left] << 32 | symbols[right]) if right < n else None
+        if piece is not None and not (dropout > 0 and skipped(left, right, piece)):
+            heappush(agenda, (int(ranks[piece]), left, right, piece))
+
+    for at in range(n - 1):
+        propose(at)
+    while agenda:
+        _, left, right, piece = heappop(agenda)
+        if symbols[left] is None or after[left] != right or merges.get(symbols[left] << 32 | symbols[right]) != piece:
+            continue  # one of the two has been merged since
+        merged.append((left, right, piece))
+        symbols[left], symbols[right] = piece, None
+        after[left] = after[right]
+        if after[left] < n:
+            before[after[left]] = left
+        propose(left)
+        if before[left] >= 0:
+            propose(before[left])
+    return np.array([x for x in symbols if x is not None], np.int64), np.array(merged, np.int64).reshape(-1, 3).T
+
+
+def _segment_together(points: np.ndarray, sizes: np.ndarray, keys: np.ndarray, v: Vocabulary, dropout: float) -> Segments:
+    """All words take one step of the agenda per round: their best candidate by rank, leftmost among equals."""
     sym, owner = v.symbols[points], np.repeat(np.arange(len(sizes)), sizes)
     begin = np.arange(len(sym)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    done_sym, done_owner = [], []
+    done_sym, done_owner, merged = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((4, 0), np.int64)]
 
     def rate(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and piece of the candidates at `at`, each with its right neighbour."""
@@ -155,9 +220,7 @@ def segment(
         piece = _merged(sym[at] << 32 | sym[right], v.pairs)
         able = (piece >= 0) & (owner[at] == owner[right]) & (right > at)
         if dropout > 0:
-            place = begin[at] << 40 ^ begin[right] << 20 ^ piece
-            chance = (keys[owner[at]] ^ place.view(np.uint64) * SPREAD) * np.uint64(0xD6E8FEB86659FD93)
-            able &= (chance ^ chance >> np.uint64(32)) * SPREAD >= limit
+            able &= _kept(keys[owner[at]], begin[at], begin[right], piece, dropout)
         return np.where(able, v.ranks[piece], NEVER), piece
 
     rank, piece = rate(np.arange(len(sym)))
@@ -170,6 +233,8 @@ def segment(
         stay = np.repeat(open_word, counts)
         done_sym.append(sym[~stay])
         done_owner.append(owner[~stay])
+        if len(at):
+            merged.append(np.stack((owner[at], begin[at], begin[at + 1], piece[at])))
         sym[at] = piece[at]
         stay[at + 1] = False
         moved = (np.cumsum(stay) - 1)[at]
@@ -177,9 +242,9 @@ def segment(
         if len(sym):
             again = np.concatenate((moved, moved[moved > 0] - 1))
             rank[again], piece[again] = rate(again)
-    found, owner = np.concatenate(done_sym), np.concatenate(done_owner)
+    found, owner, merged = np.concatenate(done_sym), np.concatenate(done_owner), np.concatenate(merged, axis=1)
     order = np.argsort(owner, kind="stable")
-    return _bytes_for_unknown(found[order], owner[order], len(sizes), v)
+    return Segments(found[order], owner[order], merged[:, np.argsort(merged[0], kind="stable")])
 
 
 def _bytes_for_unknown(found: np.ndarray, owner: np.ndarray, n: int, v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -208,8 +273,27 @@ def _units(raw: np.ndarray, breaks: bool) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def encode_texts(texts: list[bytes], vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all UTF-8 texts, one after another, and each text's number of pieces."""
+def _varied(merged: np.ndarray, code: np.ndarray, keys: np.ndarray, n_words: int, dropout: float) -> np.ndarray:
+    """Occurrences (words `code` under `keys`) that skip one of their word's merges, looked at in runs that bound the memory."""
+    per_word = np.bincount(merged[0], minlength=n_words)
+    first, found = np.cumsum(per_word) - per_word, [np.zeros(0, np.int64)]
+    runs = np.cumsum(per_word[code]) // (1 << 20)
+    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(code)]
+    for a, b in zip(cuts, cuts[1:]):
+        some = per_word[code[a:b]]
+        of = _gather(first[code[a:b]], some, np.arange(merged.shape[1]))
+        at = np.repeat(np.arange(a, b), some)
+        found.append(np.unique(at[~_kept(keys[at], *merged[1:, of], dropout)]))
+    return np.concatenate(found)
+
+
+def encode_texts(
+    texts: list[bytes], vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0, keys: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all UTF-8 texts, one after another, and each text's number of pieces.
+
+    `keys` seeds the dropout of each text; by default the text and `seed` do.
+    """
     joined = b"".join([b" " + t for t in texts if t])
     if not joined:
         return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
@@ -229,20 +313,19 @@ def encode_texts(texts: list[bytes], vocabulary: Vocabulary, dropout: float = 0.
     leads = np.cumsum((np.frombuffer(spelled, np.uint8) & 0xC0) != 0x80)[ends - 1]
     lengths = np.diff(np.concatenate(([0], leads)))
     first_unit = np.searchsorted(starts, text_ends - sizes)
+    plain = segment(points, lengths, np.zeros(len(words), np.uint64), vocabulary, 0)
+    found, owner, n = plain.symbols, plain.owner, len(words)
     if dropout > 0:
-        key = np.array([xxhash.xxh3_64_intdigest(t, seed) for t in texts], np.uint64)
+        if keys is None:
+            keys = np.array([xxhash.xxh3_64_intdigest(t, seed % 2**64) for t in texts], np.uint64)
         counts = np.diff(np.append(first_unit, len(starts)))
         place = np.arange(len(starts)) - np.repeat(first_unit, counts)
-        variant = _mix(np.repeat(key, counts) + place.astype(np.uint64)) % np.uint64(VARIANTS)
-        used, code = np.unique(code * VARIANTS + variant.astype(np.int64), return_inverse=True)
-        inside = np.arange(len(points)) - np.repeat(leads - lengths, lengths)
-        own = np.add.reduceat(_mix(points + (inside.astype(np.uint64) << np.uint64(32))), leads - lengths)
-        keys = _mix(own[used // VARIANTS] + (used % VARIANTS).astype(np.uint64) + np.uint64(seed % 2**64))
-        points = _gather((leads - lengths)[used // VARIANTS], lengths[used // VARIANTS], points)
-        lengths = lengths[used // VARIANTS]
-    else:
-        keys = np.zeros(len(words), np.uint64)
-    pieces, counts = segment(points, lengths, keys, vocabulary, dropout)
+        own = _mix(np.repeat(keys, counts) + place.astype(np.uint64) * SPREAD)
+        varied = _varied(plain.merged, code, own, len(words), dropout)
+        again = segment(_gather((leads - lengths)[code[varied]], lengths[code[varied]], points), lengths[code[varied]], own[varied], vocabulary, dropout)
+        found, owner, n = np.concatenate((found, again.symbols)), np.concatenate((owner, again.owner + n)), n + len(varied)
+        code[varied] = np.arange(len(words), n)
+    pieces, counts = _bytes_for_unknown(found, owner, n, vocabulary)
     runs = counts[code]
     ends = np.concatenate(([0], np.cumsum(runs)))
     by_text = np.diff(ends[np.append(first_unit, len(starts))])
@@ -269,11 +352,11 @@ def _slices(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
         yield part
 
 
-def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, repetition: Column | None = None) -> DataFrame:
     """(doc_id, n_pieces, pieces, lossless) of every row; each encoding is decoded again and compared.
 
-    A null or empty text has no pieces.  Repeated rows and equal texts get equal
-    pieces under one seed; another seed, say per epoch, gives another variant.
+    A null or empty text has no pieces.  Equal texts get equal pieces under one
+    seed, unless `repetition`, a number, tells apart the passes over a text.
     The vocabulary is broadcast; its size is the model's, not the data's.  The
     session's Arrow batches are held to `BATCH_BYTES` from here on.
     """
@@ -284,8 +367,11 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, see
         vocabulary = Vocabulary(*shared.value)
         for batch in batches:
             ids, at = batch.column("doc_id"), 0
+            passes = batch.column("repetition").to_pylist()
             for texts in _slices(t.as_py() or b"" for t in batch.column("text").cast(pa.binary())):
-                pieces, counts = encode_texts(texts, vocabulary, dropout, seed)
+                seeds = [(seed + (nth or 0)) % 2**64 for nth in passes[at : at + len(texts)]]
+                keys = np.array([xxhash.xxh3_64_intdigest(t, s) for t, s in zip(texts, seeds)], np.uint64)
+                pieces, counts = encode_texts(texts, vocabulary, dropout, keys=keys)
                 same = [d == t for d, t in zip(decode_pieces(pieces, counts, vocabulary), texts)]
                 offsets = pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
@@ -294,7 +380,8 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, see
                 )
                 at += len(texts)
 
-    narrow = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    nth = F.lit(0) if repetition is None else repetition
+    narrow = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), nth.cast("bigint").alias("repetition"))
     return narrow.mapInArrow(run, "doc_id bigint, n_pieces bigint, pieces array<int>, lossless boolean")
 
 

@@ -8,7 +8,7 @@ and read back before the next one, so a stop costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimbook.llm import mixing, secrets, simhash, subwords, toxicity
@@ -16,30 +16,37 @@ from claimbook.llm.frames import read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below one half; the model learns from the labelled documents of the corpus."""
+    """Documents that score below one half; the model learns from the labelled documents of the corpus.
+
+    Null and empty texts score like any text without toxic wording, so they stay.
+    """
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxic_score(F.col("text"), model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay, as they can't be told apart."""
+    """One row of each near-duplicate group, the one with the smallest id; null and empty texts form one group."""
     return simhash.one_of_each(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret value."""
+    """All documents, with a mark in place of each secret value; a null text stays null."""
     clean = docs.withColumn("text", secrets.redacted(F.col("text")))
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The passes over documents that the source weights ask for, in training order."""
+    """The passes over whole documents that the source weights ask for, in training order.
+
+    A null source is a source of its own.  Texts without words take no part.
+    """
     return mixing.training_order(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Subword pieces of every document, segmented with merge-dropout."""
-    return subwords.encode_documents(docs, subwords.default_model())
+    """Subword pieces of every row, segmented with merge-dropout; each pass over a document draws its own segmentation."""
+    nth = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    return subwords.encode_documents(docs.withColumn("nth_pass", nth), subwords.default_model(), repetition=F.col("nth_pass"))
 
 
 STAGES = [

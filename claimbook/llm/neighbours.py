@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from claimbook.llm.frames import stored
 
-#: Vectors in one shard and queries in one slice, roughly.
-SHARD_ROWS, QUERY_ROWS = 8192, 32_768
-LINKS, BEAM, BLOCK = 16, 96, 256
+#: Vectors in one shard and queries in one slice, roughly.  Every query visits every shard, so shards are as large as one task builds in a minute or two.
+SHARD_ROWS, QUERY_ROWS = 32_768, 32_768
+LINKS, BEAM, BLOCK = 16, 128, 256
 
 
 def _cosines(vectors: np.ndarray, near: np.ndarray, rows: np.ndarray) -> np.ndarray:

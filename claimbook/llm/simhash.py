@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from claimbook.llm.frames import column_bytes, map_batches, stored
 from claimbook.llm.graphs import connected_components
+from claimbook.operators.joins import joinable
 
 BITS = 64
 #: Fingerprints that meet under one key are compared among themselves up to this number.
@@ -255,5 +256,5 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> Dat
     members = stored(found.join(rows.select(row, F.col("doc_id").cast("bigint").alias("doc_id")), row), "group-members")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
     stays = members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1").select("component_id", F.col(f"first.{row}").alias("stays"))
-    gone = members.join(stays, "component_id").where(F.col(row) != F.col("stays")).select(row)
+    gone = members.join(joinable(stays, "component_id"), "component_id").where(F.col(row) != F.col("stays")).select(row)
     return rows.join(stored(gone, "duplicates"), row, "left_anti").drop(row)

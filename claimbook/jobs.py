@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimbook.functions import as_of_date
 from claimbook.operators import billing, charges, dimensions, ledger, receipts
-from claimbook.plans import checks, claims, coding, identity, intake, receivables, reports
+from claimbook.plans import checks, claims, coding, identity, intake, receivables, reports, updates
 from claimbook.sources import Sources, publish_table, publish_view, stored
 
 AsOf = _dt.date | str | None
@@ -87,6 +87,13 @@ def final_ledger(spark: SparkSession, source_dir: str, as_of: AsOf = None, targe
     return build_ledger_tables(spark, source_dir, as_of, target_dir)["final_ledger"]
 
 
+def update_ledger(
+    spark: SparkSession, source_dir: str, earlier_dir: str, as_of: AsOf = None, target_dir: str | None = None
+) -> DataFrame:
+    """Brings the stored final_ledger from the export in `earlier_dir` to that in `source_dir`; returns the changed rows."""
+    return updates.update_ledger(_src(spark, earlier_dir), _src(spark, source_dir), as_of, target_dir)
+
+
 def final_ledger_view(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """The final ledger as one lazy plan, without writing anything."""
     return ledger.final_ledger(_src(spark, source_dir), as_of)

@@ -231,19 +231,13 @@ def surviving_bills(src: Sources) -> DataFrame:
     return with_procedure(coded_lines(src), src).select("tran_id", "ref_id", "patient_id")
 
 
-def first_line_flags(df: DataFrame, bills: DataFrame | None = None) -> DataFrame:
-    """Adds is_first_of_visit and is_first_of_patient, equal to ref_rowid = 1 and patient_rowid = 1.
+def first_bills(bills: DataFrame) -> DataFrame:
+    """(kind, key, tran_id): the lowest bill of every visit and of every patient, nulls grouping together.
 
-    The first row of a visit (or patient) in (tran_id, sr_id, ties) order is
-    the first row of its lowest bill.  Each row is tagged twice, once by its
-    visit and once by its patient, and one partial aggregate finds the lowest
-    bill of every group (nulls grouping together).  The few first bills join
-    back on the bill id, which keeps the rows partitioned by bill: no group,
-    however large, is gathered in one task.  Needs rowid.  `bills`, when
-    given, is a narrower frame with the same (tran_id, ref_id, patient_id)
-    rows to aggregate instead of `df`.
+    Each row is tagged twice, once by its visit and once by its patient, and one
+    partial aggregate finds the lowest bill of every group.
     """
-    tagged = (df if bills is None else bills).select(
+    tagged = bills.select(
         "tran_id",
         F.explode(
             F.array(
@@ -252,9 +246,11 @@ def first_line_flags(df: DataFrame, bills: DataFrame | None = None) -> DataFrame
             )
         ).alias("g"),
     )
-    firsts = tagged.groupBy(F.col("g.kind").alias("kind"), F.col("g.key").alias("key")).agg(
-        F.min("tran_id").alias("tran_id")
-    )
+    return tagged.groupBy(F.col("g.kind").alias("kind"), F.col("g.key").alias("key")).agg(F.min("tran_id").alias("tran_id"))
+
+
+def flag_first_lines(df: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Adds is_first_of_visit and is_first_of_patient to numbered rows, given the first bills of all history."""
     per_bill = firsts.groupBy("tran_id").agg(
         F.max(F.col("kind") == F.lit("visit")).alias("_fv"),
         F.max(F.col("kind") == F.lit("patient")).alias("_fp"),
@@ -269,6 +265,19 @@ def first_line_flags(df: DataFrame, bills: DataFrame | None = None) -> DataFrame
     ).drop("_fv", "_fp")
 
 
+def first_line_flags(df: DataFrame, bills: DataFrame | None = None) -> DataFrame:
+    """Adds is_first_of_visit and is_first_of_patient, equal to ref_rowid = 1 and patient_rowid = 1.
+
+    The first row of a visit (or patient) in (tran_id, sr_id, ties) order is
+    the first row of its lowest bill.  The few first bills join back on the
+    bill id, which keeps the rows partitioned by bill: no group, however
+    large, is gathered in one task.  Needs rowid.  `bills`, when given, is a
+    narrower frame with the same (tran_id, ref_id, patient_id) rows to
+    aggregate instead of `df`.
+    """
+    return flag_first_lines(df, first_bills(df if bills is None else bills))
+
+
 # --- projections published as their own queries ---------------------------
 
 

@@ -2,11 +2,13 @@
 
 Mail and IP addresses, phone, card and social-security numbers, account numbers
 and personal names are found in every text.  Equal values get equal surrogates
-everywhere, so that texts still refer to the same person, and different values
-get different ones: surrogates are checked against each other and against all
+everywhere, so that texts still refer to the same person, however a number, card
+or address is written; each place keeps its own way of writing.  Different values
+get different surrogates: surrogates are checked against each other and against all
 real values of the corpus, and drawn again until none clash.  Given names are
-exchanged within their gender and script, surnames within their script; numbers
-keep their grouping and stay valid.
+exchanged within their gender and script, surnames within their script; a title
+tells the gender of a given name that is not listed.  Numbers keep their grouping
+and stay valid.
 
 A personal name is known by a title or a listed given name before it; once known,
 its parts are replaced in the whole text.  Names that never stand so are not found.
@@ -40,7 +42,10 @@ SYLLABLES = {
     "cyrillic": "ба вер гор дан ев жар зин кор лан мир нов пет рад сол тар фед".split(),
 }
 GENDER = {name: group for group, names in GIVEN.items() for name in names}
+#: Endings that tell made-up given names from each other and from made-up surnames.
+ENDINGS = {"latin male": "o", "latin female": "ina", "cyrillic male": "ий", "cyrillic female": "ина"}
 TITLE = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora"
+TITLE_GENDER = dict.fromkeys(("Mr", "Herr", "Monsieur", "Señor"), "male") | dict.fromkeys(("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora"), "female")
 UPPER, LOWER = "A-ZÀ-ÖØ-ÞА-ЯЁ", "a-zß-öø-ÿа-яё"
 #: One part of a name, such as Miller, O'Brien, McDonald or Smith-Jones.
 PART = rf"(?<!\w)(?:[{UPPER}]['’])?[{UPPER}][{LOWER}]+(?:['’-]?[{UPPER}][{LOWER}]+)*(?!\w)"
@@ -119,6 +124,23 @@ def _find_numbers(text: str) -> list[Entity]:
     return found
 
 
+def _name_kinds(text: str) -> dict[str, str]:
+    """Every part of the names that a title or a listed given name makes known, with its kind.
+
+    The first of several parts after a title is a given name of the title's gender.
+    """
+    kinds: dict[str, str] = {}
+    for m in NAME.finditer(text):
+        title, *parts = PARTS.findall(m[0])
+        if title not in TITLES:
+            parts = [title, *parts]
+        elif title in TITLE_GENDER and len(parts) > 1 and parts[0] not in GENDER:
+            kinds[parts[0]] = f"given {TITLE_GENDER[title]}"
+        for part in parts:
+            kinds.setdefault(part, "given" if part in GENDER else "surname")
+    return {part: kind for part, kind in kinds.items() if part not in TITLES}
+
+
 def find_entities(text: str | None) -> list[Entity]:
     """Personal data of a whole text in order and without overlap; a name's parts are entities of their own."""
     if not text:
@@ -127,9 +149,8 @@ def find_entities(text: str | None) -> list[Entity]:
     if "@" in text:
         found += [Entity("mail", m[0], *m.span()) for m in MAIL.finditer(text)]
     found += _find_numbers(text)
-    names = {part for m in NAME.finditer(text) for part in PARTS.findall(m[0])} - TITLES
-    if names:  # a name's parts mean the same person wherever else the text has them
-        found += [Entity("given" if m[0] in GENDER else "surname", m[0], *m.span()) for m in PARTS.finditer(text) if m[0] in names]
+    if names := _name_kinds(text):  # a name's parts mean the same person wherever else the text has them
+        found += [Entity(names[m[0]], m[0], *m.span()) for m in PARTS.finditer(text) if m[0] in names]
     clear, at = [], 0
     for entity in sorted(found, key=lambda e: (e.start, -e.end)):
         if entity.start >= at:
@@ -138,6 +159,30 @@ def find_entities(text: str | None) -> list[Entity]:
     return clear
 
 
+def plain_value(kind: str, value: str) -> str:
+    """What is equal in all ways of writing one value: digits without grouping or +1, addresses in small letters."""
+    if kind == "mail":
+        return value.lower()
+    if kind in ("card", "account"):
+        return re.sub(r"[ -]", "", value)
+    if kind == "phone":
+        digits = re.sub(r"\D", "", value)
+        if len(digits) == 11 and digits[0] == "1":
+            return digits[1:]
+        return "+" + digits if value[0] == "+" else digits
+    return value
+
+
+def written_like(kind: str, value: str, drawn: str) -> str:
+    """The surrogate `drawn` for a plain value, written as `value` is in its text."""
+    if kind == "mail":
+        return "".join(new.upper() if old.isupper() else new for old, new in zip(value, drawn))
+    if kind not in ("card", "account", "phone"):
+        return drawn
+    rest = list(drawn.lstrip("+"))
+    return "".join(rest.pop() if ch.isalnum() and rest else ch for ch in reversed(value))[::-1]
+
+
 def _refill(value: str, draw: np.random.Generator, keep: int = 0) -> str:
     """Other letters and digits in the same places, after the first `keep` characters."""
     out = list(value[:keep])
@@ -153,15 +198,16 @@ def _refill(value: str, draw: np.random.Generator, keep: int = 0) -> str:
 
 
 def surrogate(kind: str, value: str, key: int, attempt: int = 0) -> str:
-    """A replacement of the same kind and form, fixed by the key, the value and the attempt."""
+    """A replacement for a plain value, of the same kind and form, fixed by the key, the value and the attempt."""
     draw = np.random.default_rng(xxhash.xxh3_64_intdigest(f"{kind}:{value}:{attempt}".encode(), key))
     if kind == "given":  # a rotation of a keyed order: no two names meet, and none stays itself
         names = GIVEN[GENDER[value]]
         order = sorted(names, key=lambda n: xxhash.xxh3_64_intdigest(n.encode(), key))
         return order[(order.index(value) + 1) % len(names)]
-    if kind == "surname":
-        parts = SYLLABLES["cyrillic" if "А" <= value[0] <= "я" else "latin"]
-        return "".join(draw.choice(parts, 2 + len(value) // 6 + attempt // 4)).capitalize()
+    if kind in ("surname", "given male", "given female"):
+        script = "cyrillic" if "А" <= value[0] <= "я" else "latin"
+        ending = ENDINGS.get(kind.replace("given", script), "")
+        return "".join([*draw.choice(SYLLABLES[script], 2 + len(value) // 6 + attempt // 4), ending]).capitalize()
     if kind == "mail":
         name, domain = value.split("@")
         place, _, top = domain.rpartition(".")
@@ -178,7 +224,12 @@ def surrogate(kind: str, value: str, key: int, attempt: int = 0) -> str:
         return next(filled[:-1] + d for d in "0123456789" if not luhn_rest(re.sub(r"\D", "", filled[:-1] + d)))
     if kind == "social":
         return f"{draw.integers(100, 666)}-{draw.integers(1, 100):02d}-{draw.integers(1, 10_000):04d}"
-    return _refill(value, draw, len(re.match(r"\+\d{1,3}(?=\D)|\+\d|0?", value)[0]))
+    if value[0] == "+":  # the country's code stays
+        return _refill(value, draw, 3)
+    filled = _refill(value, draw, int(value[0] == "0"))
+    if len(value) == 10 and value[0] != "0":  # neither an area nor an exchange starts with 0 or 1
+        return f"{draw.integers(2, 10)}{filled[1:3]}{draw.integers(2, 10)}{filled[4:]}"
+    return filled
 
 
 def _draw(entities: DataFrame, key: int, attempt: int) -> DataFrame:
@@ -225,7 +276,7 @@ def _with_entities(docs: DataFrame, wanted: bool) -> DataFrame:
             found = [find_entities(t) for t in batch.column("text").to_pylist()]
             rows = pa.array([i for i, f in enumerate(found) if bool(f) == wanted], pa.int64())
             kept = batch.take(rows)
-            lists = pa.array([[e._asdict() for e in found[i]] for i in rows.to_pylist()], kind)
+            lists = pa.array([[e._replace(value=plain_value(e.kind, e.value))._asdict() for e in found[i]] for i in rows.to_pylist()], kind)
             yield pa.RecordBatch.from_arrays([*kept.columns, lists], [*kept.schema.names, "found"])
 
     kind = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -244,7 +295,7 @@ def replace_entities(docs: DataFrame, key: int = 0) -> DataFrame:
     uses = hits.select("row", F.explode("found").alias("e")).select("row", "e.*")
     surrogates = assign_surrogates(stored(uses.select("kind", "value").distinct(), "entities"), key)
     drawn = uses.join(surrogates, ["kind", "value"]).groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "surrogate"))).alias("uses")
+        F.array_sort(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias("uses")
     )
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -252,7 +303,8 @@ def replace_entities(docs: DataFrame, key: int = 0) -> DataFrame:
         for text, uses in zip(batch.column("text").to_pylist(), batch.column("uses").to_pylist()):
             parts, at = [], 0
             for use in uses:
-                parts += [text[at : use["start"]], use["surrogate"]]
+                value = text[use["start"] : use["end"]]
+                parts += [text[at : use["start"]], written_like(use["kind"], value, use["surrogate"])]
                 at = use["end"]
             texts.append("".join([*parts, text[at:]]))
         return pa.RecordBatch.from_arrays(

@@ -6,6 +6,8 @@ stands after a credential word is rated by how many guesses an attacker
 needs: a dynamic program cuts the value into dictionary words, dates,
 repeats, keyboard walks and brute-force characters so that the sum of the
 pieces' costs (in bits) is least.  Values above a threshold are secrets too.
+The dictionary is that of the corpus itself: its most frequent words, after the
+frequent passwords, so that prose after a credential word is no secret.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -33,6 +36,11 @@ CONTEXT = re.compile(
     r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;<>|]+))""",
     re.IGNORECASE | re.ASCII,
 )
+#: The same for text in small letters, as Spark's expressions take it.
+VALUE = (
+    r"""(?:password|passwd|passphrase|pwd|secret|token|credential|api_?key|access_?key|private_?key)["']?\x20*[:=]\x20*"""
+    r"""(?:"[^"\n]+"|'[^'\n]+'|[^\s"',;<>|]+)"""
+)
 #: One of these stands in every match of ASSIGN or CONTEXT; a plain substring test skips most texts.
 HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 
@@ -96,13 +104,37 @@ def _random_bits(text: str) -> float:
     return (drawn * ALPHABETS[sum(set(kinds))] if drawn else 0.0) + OTHER_BITS * (len(text) - drawn)
 
 
-@lru_cache(maxsize=4)
-def _word_ranks(words: tuple[str, ...]) -> tuple[dict[str, int], int]:
-    return {w: i for i, w in reversed(list(enumerate(words, 1)))}, max(map(len, words), default=0)
+#: The most words that are learned from a corpus, and the longest of them; the list travels to every task.
+LEARNED_WORDS, LONGEST_WORD = 20_000, 24
+
+
+class Dictionary:
+    """Words in the order in which they are guessed; a word's cost follows from its rank."""
+
+    def __init__(self, words: Iterable[str] = ()) -> None:
+        self.ranks: dict[str, int] = {}
+        for word in (*WORDS, *words):
+            self.ranks.setdefault(word, len(self.ranks) + 1)
+        self.longest = max(map(len, self.ranks))
+
+
+PASSWORDS = Dictionary()
+
+
+def learn_words(docs: DataFrame, limit: int = LEARNED_WORDS) -> Dictionary:
+    """The `limit` most frequent words of all texts, in small letters and of any script.
+
+    What stands after a credential word and its separator is left out, or a
+    password in many copies would count as a word.
+    """
+    prose = F.regexp_replace(F.lower(F.col("text").cast("string")), VALUE, " ")
+    words = docs.select(F.explode(F.split(prose, r"[^\p{L}]+")).alias("word")).where(F.length("word").between(3, LONGEST_WORD))
+    counted = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
+    return Dictionary(row.word for row in counted.collect())
 
 
 @lru_cache(maxsize=50_000)
-def guess_bits(value: str, words: tuple[str, ...] = tuple(WORDS)) -> float:
+def guess_bits(value: str, words: Dictionary = PASSWORDS) -> float:
     """Base-2 logarithm of the guesses that the cheapest segmentation of `value` needs.
 
     `best[j]` is the least cost of the first j characters.  Every piece ending
@@ -113,7 +145,7 @@ def guess_bits(value: str, words: tuple[str, ...] = tuple(WORDS)) -> float:
     n, plain = len(value), value.lower()
     plain = plain if len(plain) == n else value  # a few letters change length in lower case
     unleet = plain.translate(LEET)
-    ranks, longest = _word_ranks(words)
+    ranks, longest = words.ranks, words.longest
     dates = {}
     for i in range(n):
         if value[i].isdigit() and (m := DATE.match(value, i)):
@@ -174,7 +206,7 @@ class Secret(NamedTuple):
     bits: float | None
 
 
-def find_secrets(text: str | None, min_bits: float = MIN_BITS) -> list[Secret]:
+def find_secrets(text: str | None, min_bits: float = MIN_BITS, words: Dictionary = PASSWORDS) -> list[Secret]:
     """All secrets of a whole text, by start and then kind; offsets count code points.
 
     Patterns match leftmost and without overlap per kind.  A value in
@@ -188,11 +220,11 @@ def find_secrets(text: str | None, min_bits: float = MIN_BITS) -> list[Secret]:
         taken = {}
         for m in ASSIGN.finditer(text):
             if len(m[2]) >= 12:
-                found.append(Secret("assign", m.start(), m.end(), m.start(2), guess_bits(m[2])))
+                found.append(Secret("assign", m.start(), m.end(), m.start(2), guess_bits(m[2], words)))
                 taken[m.start(2)] = m.end()
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if end > taken.get(start, 0) and (bits := guess_bits(text[start:end])) >= min_bits:
+            if end > taken.get(start, 0) and (bits := guess_bits(text[start:end], words)) >= min_bits:
                 found.append(Secret("credential", start, end, start, bits))
     if "AKIA" in text:
         found += [Secret("access", m.start(), m.end(), m.start(), None) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
@@ -200,9 +232,9 @@ def find_secrets(text: str | None, min_bits: float = MIN_BITS) -> list[Secret]:
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def redact_text(text: str | None, mark: str = "[SECRET]", min_bits: float = MIN_BITS) -> str | None:
+def redact_text(text: str | None, mark: str = "[SECRET]", min_bits: float = MIN_BITS, words: Dictionary = PASSWORDS) -> str | None:
     """The text with every secret value replaced by `mark`; overlapping secrets make one mark."""
-    if not text or not (found := find_secrets(text, min_bits)):
+    if not text or not (found := find_secrets(text, min_bits, words)):
         return text
     parts, at = [], 0
     for s in sorted(found, key=lambda s: s.value_start):
@@ -226,10 +258,12 @@ def scan_documents(docs: DataFrame, min_bits: float = MIN_BITS) -> DataFrame:
     the guess cost of the weakest value in credential context.
     """
 
+    words = learn_words(docs)
+
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for text in batch.column("text").to_pylist():
-            found = find_secrets(text, min_bits)
+            found = find_secrets(text, min_bits, words)
             names = [f"{s.kind}:{s.start}:{s.end}" for s in found]
             base = ",".join(x for x in names if not x.startswith("credential"))
             count = [sum(s.kind == kind for s in found) for kind in KINDS]
@@ -246,11 +280,11 @@ def scan_documents(docs: DataFrame, min_bits: float = MIN_BITS) -> DataFrame:
     return map_batches(narrow, convert, SPANS_SCHEMA)
 
 
-def redacted(text: Column) -> Column:
+def redacted(text: Column, words: Dictionary = PASSWORDS) -> Column:
     """The column's texts with secret values replaced; nulls stay null."""
 
     @F.arrow_udf("string")
     def replace(texts: pa.Array) -> pa.Array:
-        return pa.array([redact_text(t) for t in texts.to_pylist()], pa.string())
+        return pa.array([redact_text(t, words=words) for t in texts.to_pylist()], pa.string())
 
     return replace(text)

@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret value; a null text stays null."""
-    clean = docs.withColumn("text", secrets.redacted(F.col("text")))
+    clean = docs.withColumn("text", secrets.redacted(F.col("text"), secrets.learn_words(docs)))
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

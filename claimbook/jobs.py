@@ -548,6 +548,10 @@ def time_to_payment_curve(spark: SparkSession, source_dir: str, as_of: _dt.date
     return receivables.time_to_payment_curve(_src(spark, source_dir), as_of)
 
 
+def payment_chances(spark: SparkSession, source_dir: str, cutoff: _dt.date | str = "2024-01-01") -> DataFrame:
+    return receivables.payment_chances(_src(spark, source_dir), cutoff)
+
+
 def balance_by_month_end(
     spark: SparkSession, source_dir: str, first: _dt.date | str = "2019-01-31", last: _dt.date | str = "2024-12-31"
 ) -> DataFrame:

@@ -1,21 +1,25 @@
-"""Money still to come: when lines get paid, what was owed at each month end, what unapplied money settles, who underpays."""
+"""Money still to come: when lines get paid and how likely, what was owed at each month end, what unapplied money settles, who underpays."""
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimbook.functions import PATIENT_LINE, money, money_sum
 from claimbook.operators import billing, charges
 from claimbook.operators.numbering import total_before
 from claimbook.plans.claims import PAYER_LINE, first_payment_dates, latest_answers, payments, service_dates
-from claimbook.sources import MONEY_SUM, Sources
+from claimbook.sources import MONEY_SUM, Sources, stored
 
 BILL_LINE = ["tran_id", "sr_id"]
 #: Money on one stretch of a patient's account; receipts and balances meet only within a stretch.
 STRETCH = 1000
+#: Days within which an open line's payment is foretold, and how many earlier periods of that length teach it.
+CHANCE_DAYS, PAST_PERIODS = 90, 4
+#: Open lines that a group needs before its own share weighs as much as that of the wider group.
+PRIOR_LINES = 20.0
 
 
 def time_to_payment_curve(src: Sources, as_of: _dt.date | str = "2024-12-31") -> DataFrame:
@@ -37,6 +41,50 @@ def time_to_payment_curve(src: Sources, as_of: _dt.date | str = "2024-12-31") ->
     return paid.select("payer", "days", "at_risk", "paid_lines", unpaid.alias("unpaid_share"))
 
 
+def payment_chances(src: Sources, cutoff: _dt.date | str = "2024-01-01") -> DataFrame:
+    """How likely each payer line still unpaid at `cutoff` was to be paid within 90 days, judged by what was known then.
+
+    The lines are watched over the four 90-day periods before `cutoff`: what
+    share of the lines open at a period's start was paid during it, by payer,
+    age and the insurer's first answer so far.  Small groups are drawn to all
+    lines of that payer and age.  Ages lie on a scale that is fine for new lines
+    and ends at two years, so the learned table stays small.
+    """
+    day = F.lit(cutoff).cast("date")
+    answers = src["claim_responses"].where("response_date IS NOT NULL").groupBy(*PAYER_LINE)
+    answers = answers.agg(F.min(F.struct("response_date", "response_id", "paid_amt")).alias("answer"))
+    lines = src["payer_lines"].select(*PAYER_LINE).distinct().join(service_dates(src), BILL_LINE).where(F.col("served") < day)
+    lines = lines.join(first_payment_dates(src), PAYER_LINE, "left").join(answers, PAYER_LINE, "left")
+    lines = stored(lines, "watched-lines")  # learned from and rated below
+
+    def open_lines(start: Column) -> DataFrame:
+        """Lines unpaid at each start of a period, with what was known of them on that day."""
+        watched = lines.withColumn("start", start).where("served < start AND (first_payment IS NULL OR first_payment >= start)")
+        weeks = F.least(F.datediff("start", "served"), F.lit(730)) / 7
+        answered = F.when(F.col("answer.response_date") < F.col("start"), F.coalesce(F.col("answer.paid_amt") > 0, F.lit(False)).cast("string"))
+        return watched.select(
+            *PAYER_LINE,
+            F.coalesce(F.datediff("first_payment", "start") < CHANCE_DAYS, F.lit(False)).alias("paid"),
+            (F.col("line_id") == PATIENT_LINE).alias("patient"),
+            F.floor(4 * F.log2(1 + weeks)).alias("age"),
+            F.coalesce(answered, F.lit("none")).alias("answered"),
+        )
+
+    def share(paid: Column, n: Column, wider: Column) -> Column:
+        return (paid + PRIOR_LINES * wider) / (n + PRIOR_LINES)
+
+    past = open_lines(F.explode(F.array(*[F.date_sub(day, CHANCE_DAYS * k) for k in range(1, PAST_PERIODS + 1)])))
+    overall = past.agg((F.count_if("paid") + 1) / (F.count("*") + 2)).scalar()
+    groups = past.groupBy("patient", "age", "answered").agg(F.count_if("paid").alias("n_paid"), F.count("*").alias("n"))
+    ages = groups.groupBy("patient", "age").agg(
+        F.sum("n_paid").alias("n_paid"), F.sum("n").alias("n"), F.collect_list(F.struct("answered", "n_paid", "n")).alias("groups")
+    ).withColumn("usual", share(F.col("n_paid"), F.col("n"), overall))
+    by_answer = F.transform("groups", lambda g: F.struct(g.answered, share(g.n_paid, g.n, F.col("usual"))))
+    ages = ages.select("patient", "age", "usual", F.map_from_entries(by_answer).alias("by_answer"))
+    rated = open_lines(day).join(ages, ["patient", "age"], "left").withColumn("overall", overall)
+    return rated.select(*PAYER_LINE, "paid", F.coalesce(F.col("by_answer")[F.col("answered")], "usual", "overall").alias("chance"))
+
+
 def balance_by_month_end(src: Sources, first: _dt.date | str = "2019-01-31", last: _dt.date | str = "2024-12-31") -> DataFrame:
     """What each office was owed at every month end from `first` to `last`: charges less write-offs and payments so far."""
     bills = src["bill_headers"].select("tran_id", "office_id").distinct()

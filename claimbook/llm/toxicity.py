@@ -1,15 +1,17 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary and one on toxic text.
-A window of text that holds toxic wording compresses better once the toxic
-dictionary is at hand, ordinary wording does not.  A document is scored by how
-many bytes its windows save; the thresholds on these savings are calibrated on
-labelled documents that did not train the dictionaries.
-
-Toxic documents are mostly ordinary text, so the toxic dictionary is trained on
-their toxic wording: words whose stems stand in many different contexts in
-toxic documents and hardly ever in ordinary ones.  Counting contexts rather
-than documents keeps passages that were merely copied out.
+Two zstandard dictionaries are made, one of ordinary text and one of the wording
+of toxic text.  A window of text that holds toxic wording compresses better once
+the toxic dictionary is at hand, ordinary wording does not.  A document is
+scored by how many bytes its windows save; the thresholds on these savings are
+calibrated on labelled documents that the dictionaries have not seen.
+
+Toxic documents are mostly ordinary text, so the toxic dictionary holds how
+their toxic words begin: stems that stand in many different contexts in toxic
+documents and hardly ever in ordinary ones.  Counting contexts rather than
+documents keeps passages that were merely copied out.  The same syllables may be
+harmless inside another word, so texts are compressed with the start of every
+word marked, and capitals make no difference.
 """
 
 from __future__ import annotations
@@ -28,12 +30,20 @@ from pyspark.sql import functions as F
 from claimbook.llm.frames import column_bytes, map_batches
 
 WINDOW = 64
+#: Bytes at the start of a word that are marked, and by which toxic words are told apart.
 STEM = 5
-#: The most frequent words kept of each toxic stem, so that no stem crowds out the others.
-FORMS = 6
 ORDINARY_BYTES, TOXIC_BYTES = 8192, 4096
-#: The labelled rows that training reads at most, of each class.
-SAMPLE_ROWS = 4000
+#: Windows that train the ordinary dictionary at most, spread evenly over all.
+DICTIONARY_WINDOWS = 5000
+#: Parts of the examples; each is rated with dictionaries made from the others to calibrate the thresholds.
+FOLDS = 3
+#: The labelled rows that training reads at most, of each class, and the bytes of the longest text among them.
+SAMPLE_ROWS, LONGEST_EXAMPLE = 4000, 64_000
+
+#: Known to both dictionaries and put before each window, so that every window is worth compressing
+#: and even one toxic word can show in its length.
+_PRIMER = bytes(range(0xE0, 0x100)) + b" "
+_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
 class ToxicityModel(NamedTuple):
@@ -47,6 +57,17 @@ class ToxicityModel(NamedTuple):
     base: float
 
 
+def marked(text: bytes) -> bytes:
+    """The text in small letters, with another code for the letters that start a word."""
+    codes = np.frombuffer(text.translate(_LOWER), np.uint8).copy()
+    starts = np.concatenate(([True], codes[:-1] <= 32)) if len(codes) else np.zeros(0, bool)
+    near = starts.copy()
+    for i in range(1, STEM):
+        near[i:] |= starts[: max(0, len(starts) - i)]
+    codes[near & (codes >= 64)] ^= 32
+    return codes.tobytes()
+
+
 def windows(text: bytes) -> list[bytes]:
     """Cuts a text into pieces of at most WINDOW bytes, at blanks where there are any."""
     found, at, n = [], 0, len(text)
@@ -67,42 +88,59 @@ def _compressors(model: ToxicityModel) -> list[zstd.ZstdCompressor]:
     )
     made = []
     for content in (model.ordinary, model.toxic + model.ordinary):
-        known = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)
+        known = zstd.ZstdCompressionDict(content + _PRIMER, dict_type=zstd.DICT_TYPE_RAWCONTENT)
         known.precompute_compress(compression_params=params)
         made.append(zstd.ZstdCompressor(dict_data=known, compression_params=params))
     return made
 
 
 def _features(text: bytes, plain: zstd.ZstdCompressor, toxic: zstd.ZstdCompressor) -> tuple[float, ...]:
-    saved = [len(plain.compress(w)) - len(toxic.compress(w)) for w in windows(text)] or [0]
+    saved = [len(plain.compress(_PRIMER + w)) - len(toxic.compress(_PRIMER + w)) for w in windows(text)] or [0]
     top = sorted(saved, reverse=True)[:3]
     n = len(saved)
-    return (
-        sum(saved) / n, top[0], sum(top) / 3, sum(s >= 3 for s in saved) / n, sum(s >= 5 for s in saved) / n,
-        math.log1p(sum(s >= 6 for s in saved)),
-    )
-
-
-def _stems(text: bytes) -> set[tuple[bytes, bytes]]:
-    words = text.lower().split()
-    return {(w[:STEM], before) for before, w in zip([b"", *words], words)}
-
-
-def _toxic_wording(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Words of toxic texts whose stems are at least 20 times as frequent there, in distinct contexts."""
-    counts = []
-    for texts in (toxic, ordinary):
-        counts.append(Counter(stem for stem, _ in set().union(*map(_stems, texts))))
-    least = max(5, len(toxic) // 100)
-    chosen = {
-        stem for stem, n in counts[0].items()
-        if len(stem) >= STEM - 1 and n >= least and n * len(ordinary) > 20 * (counts[1][stem] + 1) * len(toxic)
+    return (sum(saved) / n, top[0], sum(top) / 3, sum(s >= 2 for s in saved) / n, *(math.log1p(sum(s >= k for s in saved)) for k in (1, 2, 4)))
+
+
+class _Part:
+    """Some of the examples, ordinary ones first, with the contexts of their stems and the toxic texts' words."""
+
+    def __init__(self, ordinary: list[bytes], toxic: list[bytes]) -> None:
+        self.texts = (ordinary, toxic)
+        self.contexts: tuple[set, set] = (set(), set())
+        for texts, contexts in zip(self.texts, self.contexts):
+            for text in texts:
+                words = text.split()
+                contexts.update((w[:STEM], before) for before, w in zip([b"", *words], words))
+        self.words = Counter(w for t in toxic for w in t.split())
+
+
+def _beginning(words: Counter) -> bytes:
+    """The longest beginning that a quarter of the words share."""
+    found, least = b"", words.total() / 4
+    while True:
+        longer: Counter = Counter()
+        for word, n in words.items():
+            if word.startswith(found) and len(word) > len(found):
+                longer[word[: len(found) + 1]] += n
+        if not longer or max(longer.values()) < least:
+            return found
+        found = longer.most_common(1)[0][0]
+
+
+def _toxic_wording(parts: list[_Part]) -> list[bytes]:
+    """How toxic words begin, frequent ones first: stems at least ten times as frequent in toxic texts, in distinct contexts."""
+    ordinary, toxic = (Counter(stem for stem, _ in set().union(*(p.contexts[y] for p in parts))) for y in (0, 1))
+    n_ordinary, n_toxic = (sum(len(p.texts[y]) for p in parts) for y in (0, 1))
+    least = max(5, n_toxic // 100)
+    forms: dict[bytes, Counter] = {
+        stem: Counter() for stem, n in toxic.items()
+        if len(stem) >= STEM - 1 and n >= least and n * n_ordinary > 10 * (ordinary[stem] + 1) * n_toxic
     }
-    words = Counter(w for t in toxic for w in t.split() if w[:STEM].lower() in chosen)
-    kept: dict[bytes, list[bytes]] = {}
-    for word, _ in words.most_common():
-        kept.setdefault(word[:STEM].lower(), []).append(b" " + word)
-    return [w for forms in kept.values() for w in forms[:FORMS]]
+    for part in parts:
+        for word, n in part.words.items():
+            if word[:STEM] in forms:
+                forms[word[:STEM]][word] += n
+    return [b" " + _beginning(words) for _, words in sorted(forms.items(), key=lambda x: (-x[1].total(), x[0]))]
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
@@ -110,11 +148,19 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
     if sum(map(len, samples)) <= size:
         return b"".join(reversed(samples))
     try:
-        return zstd.train_dictionary(size, samples[:60_000]).as_bytes()[-size:]
+        return zstd.train_dictionary(size, samples).as_bytes()[-size:]
     except zstd.ZstdError:  # too few or too odd to train on
         return b"".join(samples)[:size]
 
 
+def _dictionaries(parts: list[_Part], base: float) -> ToxicityModel:
+    """Both dictionaries; ordinary windows with toxic wording stay out, or it would cost the same in both."""
+    wording = _toxic_wording(parts)
+    pieces = [w for p in parts for t in p.texts[0] for w in windows(t)]
+    pieces = [w for w in pieces[:: -(-len(pieces) // DICTIONARY_WINDOWS) or 1] if not any(x in w for x in wording)]
+    return ToxicityModel(_dictionary(pieces, ORDINARY_BYTES), _dictionary(wording, TOXIC_BYTES), None, [], [], base)
+
+
 def _calibrate(rows: np.ndarray, labels: np.ndarray) -> tuple[list[float], list[float], list[float]]:
     """Logistic regression by Newton's method with a light penalty."""
     centre, spread = rows.mean(0), rows.std(0) + 1e-6
@@ -128,25 +174,29 @@ def _calibrate(rows: np.ndarray, labels: np.ndarray) -> tuple[list[float], list[
 
 
 def fit(examples: Iterable[tuple[bytes, int]], stands_for: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
-    """Trains on (text, 0 or 1) examples: every other one for the dictionaries, the rest for the thresholds.
+    """Trains on (text, 0 or 1) examples: all of them make the dictionaries, and each helps to set the thresholds.
 
-    `stands_for` is how many labelled documents each ordinary and each toxic
-    example stands for, so that scores follow the true mix of a sampled table.
+    For the thresholds, an example is rated with dictionaries that were made
+    without it.  `stands_for` is how many labelled documents each ordinary and
+    each toxic example stands for, so that scores follow the true mix of a
+    sampled table.  Without toxic wording every text scores the toxic share.
     """
     texts: tuple[list[bytes], list[bytes]] = ([], [])
     for text, label in examples:
-        texts[label].append(text)
-    ordinary, toxic = (t[::2] for t in texts)
+        texts[label].append(marked(text))
     true = [len(t) * n for t, n in zip(texts, stands_for)]
     base = true[1] / (sum(true) or 1)
-    if not ordinary or not toxic or not texts[0][1::2] or not texts[1][1::2] or not (wording := _toxic_wording(toxic, ordinary)):
+    parts = [_Part(*(t[k::FOLDS] for t in texts)) for k in range(FOLDS)]
+    model = _dictionaries(parts, base)
+    if not model.toxic or min(map(len, texts)) < FOLDS:
         return ToxicityModel(b"", b"", None, [], [], base)
-    plain = _dictionary([w for t in ordinary for w in windows(t)][::3], ORDINARY_BYTES)
-    model = ToxicityModel(plain, _dictionary(wording, TOXIC_BYTES), None, [], [], base)
-    pair = _compressors(model)
-    rest = [(t, y) for y in (0, 1) for t in texts[y][1::2]]
-    rows = np.array([_features(t, *pair) for t, _ in rest], float)
-    weights, centre, spread = _calibrate(rows, np.array([y for _, y in rest], float))
+    rows, labels = [], []
+    for part in parts:
+        pair = _compressors(_dictionaries([p for p in parts if p is not part], base))
+        for label, own in enumerate(part.texts):
+            rows += [_features(t, *pair) for t in own]
+            labels += [label] * len(own)
+    weights, centre, spread = _calibrate(np.array(rows, float), np.array(labels, float))
     weights[-1] += math.log(stands_for[1] / stands_for[0])
     return model._replace(weights=weights, centre=centre, spread=spread)
 
@@ -161,7 +211,7 @@ class Scorer:
     def __call__(self, text: bytes) -> float:
         if not self.pair:
             return self.model.base
-        x = [(v - c) / s for v, c, s in zip(_features(text, *self.pair), self.model.centre, self.model.spread)]
+        x = [(v - c) / s for v, c, s in zip(_features(marked(text), *self.pair), self.model.centre, self.model.spread)]
         z = sum(w * v for w, v in zip(self.model.weights, [*x, 1.0]))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
@@ -175,7 +225,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """Fits on at most `sample_rows` labelled documents of each class, taken by hash of their id.
 
     Ids are chosen before texts are read, so that only the sample's texts move.
-    Unlabelled, held-out and id-less rows take no part.
+    Unlabelled, held-out and id-less rows take no part, nor do texts of more than
+    LONGEST_EXAMPLE bytes, so that the sample always fits into memory.
     """
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").where(~held_out(F.col("doc_id")))
     usable = usable.select(F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int").alias("label"))
@@ -184,6 +235,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     chosen = usable.where("label = 0").orderBy(*by_hash).limit(sample_rows)
     chosen = chosen.union(usable.where("label = 1").orderBy(*by_hash).limit(sample_rows))
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("content")).join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
+    rows = rows.where(F.coalesce(F.octet_length("content"), F.lit(0)) <= LONGEST_EXAMPLE)
     rows = rows.select("content", "label", F.xxhash64("labelled_id").alias("place")).orderBy("place", "label", "content")
     return fit(((bytes(r.content or b""), r.label) for r in rows.toLocalIterator()), tuple(max(1.0, total.get(y, 0) / sample_rows) for y in (0, 1)))
 

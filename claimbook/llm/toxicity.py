@@ -20,6 +20,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -101,19 +102,33 @@ def _features(text: bytes, plain: zstd.ZstdCompressor, toxic: zstd.ZstdCompresso
     return (sum(saved) / n, top[0], sum(top) / 3, sum(s >= 2 for s in saved) / n, *(math.log1p(sum(s >= k for s in saved)) for k in (1, 2, 4)))
 
 
+def _contexts(texts: list[bytes]) -> np.ndarray:
+    """Each stem with the word before it, once, as two 32-bit hashes in one number."""
+    found = [np.zeros(0, np.uint64)]
+    for text in texts:
+        words = text.split()
+        stems = np.fromiter((crc32(w[:STEM]) for w in words), np.uint64, len(words))
+        before = np.fromiter(map(crc32, [b"", *words[:-1]][: len(words)]), np.uint64, len(words))
+        found.append(np.unique(stems << np.uint64(32) | before))
+    return np.unique(np.concatenate(found))
+
+
 class _Part:
     """Some of the examples, ordinary ones first, with the contexts of their stems and the toxic texts' words."""
 
     def __init__(self, ordinary: list[bytes], toxic: list[bytes]) -> None:
         self.texts = (ordinary, toxic)
-        self.contexts: tuple[set, set] = (set(), set())
-        for texts, contexts in zip(self.texts, self.contexts):
-            for text in texts:
-                words = text.split()
-                contexts.update((w[:STEM], before) for before, w in zip([b"", *words], words))
+        self.contexts = (_contexts(ordinary), _contexts(toxic))
         self.words = Counter(w for t in toxic for w in t.split())
 
 
+def _stem_counts(parts: list[_Part], label: int) -> dict[int, int]:
+    """In how many contexts each stem stands, by the stem's hash."""
+    pairs = np.unique(np.concatenate([p.contexts[label] for p in parts]))
+    stems, counts = np.unique(pairs >> np.uint64(32), return_counts=True)
+    return dict(zip(stems.tolist(), counts.tolist()))
+
+
 def _beginning(words: Counter) -> bytes:
     """The longest beginning that a quarter of the words share."""
     found, least = b"", words.total() / 4
@@ -129,17 +144,16 @@ def _beginning(words: Counter) -> bytes:
 
 def _toxic_wording(parts: list[_Part]) -> list[bytes]:
     """How toxic words begin, frequent ones first: stems at least ten times as frequent in toxic texts, in distinct contexts."""
-    ordinary, toxic = (Counter(stem for stem, _ in set().union(*(p.contexts[y] for p in parts))) for y in (0, 1))
+    ordinary, toxic = (_stem_counts(parts, y) for y in (0, 1))
     n_ordinary, n_toxic = (sum(len(p.texts[y]) for p in parts) for y in (0, 1))
     least = max(5, n_toxic // 100)
-    forms: dict[bytes, Counter] = {
-        stem: Counter() for stem, n in toxic.items()
-        if len(stem) >= STEM - 1 and n >= least and n * n_ordinary > 10 * (ordinary[stem] + 1) * n_toxic
-    }
+    chosen = {s for s, n in toxic.items() if n >= least and n * n_ordinary > 10 * (ordinary.get(s, 0) + 1) * n_toxic}
+    forms: dict[bytes, Counter] = {}
     for part in parts:
         for word, n in part.words.items():
-            if word[:STEM] in forms:
-                forms[word[:STEM]][word] += n
+            stem = word[:STEM]
+            if len(stem) >= STEM - 1 and crc32(stem) in chosen:
+                forms.setdefault(stem, Counter())[word] += n
     return [b" " + _beginning(words) for _, words in sorted(forms.items(), key=lambda x: (-x[1].total(), x[0]))]
 
 

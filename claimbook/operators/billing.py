@@ -129,7 +129,9 @@ def with_procedure(df: DataFrame, src: Sources) -> DataFrame:
 def with_fee(df: DataFrame, src: Sources) -> DataFrame:
     """Left range join of the allowed fee: equal schedule and code, both bounds exclusive.
 
-    Overlapping periods give one row each; a null bound never matches.
+    Overlapping periods give one row each; a null bound never matches.  The price
+    list does not grow with the bills, so it goes to them instead of their wide
+    rows crowding by the few codes that most of them have.
     """
     fees = fee_schedule_periods(src).select(
         F.col("schedule_id").alias("_fee_schedule"),
@@ -145,7 +147,7 @@ def with_fee(df: DataFrame, src: Sources) -> DataFrame:
         & (df["lookup_date"] > fees["from_date"])
         & (df["lookup_date"] < fees["to_date"])
     )
-    return df.join(fees, cond, "left").drop("_fee_schedule", "_fee_code")
+    return df.join(F.broadcast(fees), cond, "left").drop("_fee_schedule", "_fee_code")
 
 
 def with_creator_names(df: DataFrame, src: Sources) -> DataFrame:

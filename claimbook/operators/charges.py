@@ -34,7 +34,7 @@ from claimbook.operators.billing import billing_rows, first_line_flags, survivin
 from claimbook.operators.dimensions import attach_name, employee_names, primary_patient
 from claimbook.operators.numbering import numbered
 from claimbook.operators.joins import joinable
-from claimbook.operators.layout import KEY_COLUMNS
+from claimbook.operators.layout import GROUPED_BY, KEY_COLUMNS
 from claimbook.sources import MONEY, MONEY_SUM, Sources
 
 # --- payer lines ------------------------------------------------------------
@@ -187,7 +187,7 @@ def with_payments_and_aging(rows: DataFrame, src: Sources) -> DataFrame:
     )
     aging = open_aging_balance(src).select("tran_id", "sr_id", "line_id", F.col("balance").alias("open_balance"))
     keys = ["tran_id", "sr_id", "line_id"]
-    return rows.join(paid, keys, "left").join(aging, keys, "left")
+    return rows.join(paid.repartition("tran_id"), keys, "left").join(aging.repartition("tran_id"), keys, "left")
 
 
 def with_charge_dimensions(rows: DataFrame, src: Sources) -> DataFrame:
@@ -322,23 +322,21 @@ def line_measures(src: Sources, as_of: _dt.date | str | None = None) -> DataFram
     return agg.withColumns(ar_bucket_columns(as_of_date(as_of)))
 
 
-
-
 def charge_ledger_side(src: Sources, as_of: _dt.date | str | None = None, lines: DataFrame | None = None) -> DataFrame:
     """The charge side: one row per distinct value of the 25 keys, with its measures.
 
     Keys are projected first and grouped after, so that names such as
     office_id always mean the projected value.
     """
-    rows = measured_charge_rows(src, lines)
-    rows = with_charge_dimensions(rows, src)
+    rows = measured_charge_rows(src, lines).withColumns(
+        {"bill_no": F.col("bill_no").cast("string"), "actual_date": F.col("service_date")}
+    )
+    rows = with_charge_dimensions(rows.repartition(*GROUPED_BY), src)
     names = employee_names(src)
     rows = attach_name(rows, names, "doctor_id", "display_name", "provider")
     rows = attach_name(rows, names, "perf_provider_id", "display_name", "performing_provider")
     keyed = rows.withColumns(
         {
-            "bill_no": F.col("bill_no").cast("string"),
-            "actual_date": F.col("service_date"),
             "row_type": F.lit("C"),
             "office": F.col("office_name"),
             "perf_doctor_id": F.col("perf_provider_id"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimbook import jobs
-from claimbook.operators import ledger
+from claimbook.operators import charges, ledger
 from claimbook.sources import Sources, published
 from conftest import data_dir
 
@@ -69,3 +69,23 @@ def test_final_ledger_rerun_rebuilds_the_same_tables(spark, tmp_path):
     assert first == again
     tests = {(r["model"], r["test"]): r["failures"] for r in published(spark, "ledger_data_tests", target).collect()}
     assert len(tests) == 5 and tests[("billing_lines", "not_null")] == 0
+
+
+def exchanges(df):
+    return [line.strip() for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_ledger_rows_meet_before_their_names_and_sums_are_added(src):
+    moved = exchanges(ledger.charge_ledger(src, AS_OF))
+    assert moved and not [e for e in moved if "insurance_carrier" in e or "billheader_created_date" in e]
+
+
+def test_rows_of_a_bill_stay_where_they_are(spark, src):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = exchanges(charges.measured_charge_rows(Sources(spark, data_dir("odd"))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # Only the sums per payer line are formed by bill, line and payer; nothing wide moves for a longer key or for its price.
+    assert not [e for e in moved if "fee_schedule" in e or ("sr_id" in e and "line_id" not in e)]

@@ -51,7 +51,10 @@ def duplicate_patients(src: Sources) -> DataFrame:
     named = stored(patients.dropna(), "patient-names")
     people = named.groupBy(*same).agg(F.min("id").alias("node"))
     keyed = people.withColumn("last_key", F.explode(_variants("last"))).withColumn("first_key", F.explode(_variants("first")))
-    keyed = stored(keyed.select(F.xxhash64("birth_date", "last_key", "first_key").alias("key"), "node", *same), "name-variants")
+    keyed = keyed.select(F.xxhash64("birth_date", "last_key", "first_key").alias("key"), "node", *same)
+    # Most variants belong to one person only: they go before any pairing.
+    keyed = keyed.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where("holders > 1").drop("holders")
+    keyed = stored(keyed, "shared-name-variants")
     other = keyed.select("key", *[F.col(c).alias(f"{c}_2") for c in ("node", *same)])
     alike = [F.levenshtein(c, f"{c}_2") <= 1 for c in ("last", "first")]
     pairs = keyed.join(other, "key").where((F.col("node") < F.col("node_2")) & (F.col("birth_date") == F.col("birth_date_2")) & alike[0] & alike[1])

@@ -73,3 +73,13 @@ def test_every_bill_and_patient_keeps_its_row(spark):
     src = Sources(spark, data_dir("odd"))
     assert identity.inferred_visits(src).count() == src["bill_headers"].count()
     assert identity.duplicate_patients(src).count() == src["patients"].count()
+
+
+def test_name_variants_of_one_person_are_dropped_before_pairing(spark, monkeypatch):
+    held = {}
+    monkeypatch.setattr(identity, "stored", lambda df, name: held.setdefault(name, df))
+    people = [(1, "Miller", "Ann"), (2, "Miler", "Ann"), (3, "Okafor", "Ben")]  # invented names
+    patients = [{"id": i, "birth_date": day("1980-01-01"), "lastname": last, "firstname": first} for i, last, first in people]
+    found = {r["id"]: r["person_id"] for r in identity.duplicate_patients(world(spark, patients=patients)).collect()}
+    assert found == {1: 1, 2: 1, 3: 3}
+    assert {r["node"] for r in held["shared-name-variants"].collect()} == {1, 2}

@@ -16,6 +16,8 @@ from claimbook.sources import Sources, publish_table, stored
 REASON = "quarantine_reason"
 BILL_LINE = ["tran_id", "sr_id"]
 PAYER_LINE = ["tran_id", "sr_id", "line_id"]
+#: Tables with a handful of rows per bill, and the column that names it.
+OF_BILL = {"bill_lines": "tran_id", "payer_lines": "tran_id", "aging_entries": "tran_id", "receipt_allocations": "srv_tran_id"}
 
 
 def _flag_known(rows: DataFrame, keys: list[str], parents: DataFrame, parent_keys: list[str], flag: str) -> DataFrame:
@@ -46,7 +48,9 @@ def take_in(src: Sources, target_dir: str | None = None) -> DataFrame:
     stored: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     def distinct(name: str) -> DataFrame:
-        return src.as_exported(name).distinct()
+        rows = src.as_exported(name)
+        # Copies of a row meet at their bill, where the row then also finds its parent.
+        return (rows.repartition(OF_BILL[name]) if name in OF_BILL else rows).distinct()
 
     def judge(name: str, parent: DataFrame, keys: list[str], parent_keys: list[str], reason: str) -> DataFrame:
         rows = _flag_known(distinct(name), keys, parent, parent_keys, "_known")

@@ -5,7 +5,7 @@ import datetime as dt
 from claimbook import jobs
 from claimbook.operators import ledger
 from claimbook.plans import claims, intake, reports
-from claimbook.sources import published
+from claimbook.sources import Sources, published
 from conftest import data_dir
 from helpers import PATIENTS, D, bill, day, line, payer, receipt, rows, sources, world
 
@@ -81,3 +81,16 @@ def test_denial_risk_without_history_is_the_same_for_all(spark):
     src = world(spark, bill_lines=[line(1, 1), line(2, 1)], payer_lines=[payer(1, 1, 1), payer(2, 1, 1)], claim_responses=answers)
     found = rows(claims.denial_risk(src, dt.date(2024, 1, 1)))
     assert {(r["tran_id"], r["denied"], r["risk"]) for r in found} == {(1, True, 0.5), (2, False, 0.5)}
+
+
+def test_copies_of_a_bill_row_are_dropped_where_it_meets_its_bill(spark, monkeypatch, tmp_path):
+    plans, store = {}, intake.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(intake, "stored", noted)
+    intake.take_in(Sources(spark, data_dir("odd")), str(tmp_path)).collect()
+    moved = [line for line in plans["judged-bill_lines"].splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not [line for line in moved if "pat_open_credit" in line]  # whole rows as keys would move twice

@@ -207,11 +207,12 @@ def with_history_numbers(df: DataFrame) -> DataFrame:
 def billing_lines(src: Sources) -> DataFrame:
     """The published billing_lines model: 36 columns, numbered per bill, visit and patient.
 
-    The joined rows are stored once; the numbers per visit and patient are then
-    drawn from four columns of that table instead of joining the sources again.
+    The joined rows are stored once, laid by bill; the numbers per visit and patient
+    are then drawn from four columns of that table instead of joining the sources
+    again, and meet the wide rows where these lie.
     """
     rows = with_bill_rowid(billing_rows(src)).select(*[c for c in BILLING_LINE_COLUMNS if c not in ("ref_rowid", "patient_rowid")])
-    return with_history_numbers(stored(rows, "billing-rows")).select(*BILLING_LINE_COLUMNS)
+    return with_history_numbers(stored(rows, "billing-rows", "tran_id")).select(*BILLING_LINE_COLUMNS)
 
 
 def with_first_flags(model: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from claimbook import jobs
 from claimbook.functions import as_of_date
 from claimbook.operators import billing, charges, ledger, receipts
 from claimbook.plans import checks, reports
-from claimbook.sources import Sources, publish_table, published
+from claimbook.sources import Sources, publish_table, published, stored
 from claimbook.sources.tables import read_source
 from conftest import data_dir
 from helpers import D, bill, multiset, rows, world
@@ -61,6 +61,16 @@ def test_billing_lines_read_their_joins_back(spark):
     assert "form_flag" not in plan and "case_billing_id" not in plan  # numbers come from the stored rows, not from the sources again
 
 
+def test_stored_bill_lines_meet_by_bill_where_they_lie(spark, tmp_path):
+    rows_by_bill = stored(spark.range(40).selectExpr("id % 7 AS tran_id", "id AS sr_id"), "numbers", "tran_id")
+    lines = jobs.build_ledger_tables(spark, data_dir("odd"), AS_OF, str(tmp_path))["billing_lines"]
+    for df in (rows_by_bill, lines):
+        assert "Exchange" not in df.groupBy("tran_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert multiset(rows_by_bill.collect()) == multiset((n % 7, n) for n in range(40))
+    assert multiset(lines.collect()) == multiset(published(spark, "billing_lines", str(tmp_path)).collect())
+    assert not [t.name for t in spark.catalog.listTables() if not t.isTemporary]
+
+
 def test_missing_declared_column_is_named(spark, tmp_path):
     read_source(spark, data_dir("odd"), "bill_lines").drop("amount").write.parquet(str(tmp_path / "bill_lines.parquet"))
     with pytest.raises(ValueError, match="amount"):
@@ -72,8 +82,8 @@ def test_each_declared_test_fails_on_a_bad_stored_row(spark, tmp_path):
         "lines": "SELECT CAST(NULL AS BIGINT) AS tran_id", "staged": "SELECT * FROM VALUES (1L), (1L), (NULL) AS t(receipt_id)",
         "charge": "SELECT 'X' AS row_type", "receipt": "SELECT 9L AS patient_id", "people": "SELECT 1L AS id",
     }
-    stored = [publish_table(spark.sql(q), f"bad_{name}", str(tmp_path)) for name, q in frames.items()]
-    summary = checks.data_test_summary(*stored)
+    tables = [publish_table(spark.sql(q), f"bad_{name}", str(tmp_path)) for name, q in frames.items()]
+    summary = checks.data_test_summary(*tables)
     assert [r["failures"] for r in rows(summary)] == [1] * 5
     assert summary._jdf.queryExecution().executedPlan().toString().count("FileScan") >= 5
 

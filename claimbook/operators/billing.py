@@ -156,8 +156,11 @@ def with_creator_names(df: DataFrame, src: Sources) -> DataFrame:
     return attach_name(df, names, "l_createdby_id", "creator_name", "cpt_created_by")
 
 
-# Order that numbers the rows of a bill line's repeats deterministically.
-LINE_TIES = ("from_date", "allowed_amt", "case_billing_id", "cpt_descr")
+# Order that numbers the rows of a bill line's repeats deterministically, also when its bill has several headers.
+LINE_TIES = (
+    "from_date", "allowed_amt", "case_billing_id", "cpt_descr", "patient_id", "bill_no", "ref_id", "service_from", "office_id",
+    "doctor_id", "perf_provider_id", "adjustment_bill", "h_createdby_id", "h_created_date",
+)
 
 
 def billing_rows(src: Sources) -> DataFrame:

@@ -156,6 +156,14 @@ def bill_patients(src: Sources) -> DataFrame:
     )
 
 
+def flagged_lines(src: Sources, bills: DataFrame | None = None) -> DataFrame:
+    """Billing rows with rowid and the first-line flags; with `bills` only theirs, flagged among all bills."""
+    some = src
+    if bills is not None:
+        some = src.replace(bill_headers=src["bill_headers"].join(bills, "tran_id", "left_semi"))
+    return first_line_flags(with_bill_rowid(billing_rows(some)), surviving_bills(src))
+
+
 def known_patient_lines(src: Sources, lines: DataFrame | None = None) -> DataFrame:
     """Billing lines of known patients with the primary patient's type and referral.
 
@@ -164,7 +172,7 @@ def known_patient_lines(src: Sources, lines: DataFrame | None = None) -> DataFra
     numbered and then dropped.
     """
     if lines is None:
-        lines = first_line_flags(with_bill_rowid(billing_rows(src)), surviving_bills(src))
+        lines = flagged_lines(src)
     return lines.join(bill_patients(src), "tran_id", "inner")
 
 
@@ -351,24 +359,20 @@ def _summed_charges(rows: DataFrame, src: Sources, *within: str) -> DataFrame:
     return keyed.groupBy(*within, *KEY_COLUMNS).agg(*charge_measure_sums()).drop(*within)
 
 
-def charge_ledger_side(
-    src: Sources, as_of: _dt.date | str | None = None, lines: DataFrame | None = None, by_bill: bool = False
-) -> DataFrame:
+def charge_ledger_side(src: Sources, as_of: _dt.date | str | None = None, lines: DataFrame | None = None) -> DataFrame:
     """The charge side: one row per distinct value of the 25 keys, with its measures.
 
-    The rows move once, to meet by patient and day.  With `by_bill` only bills
-    that share their number move: the number is a key, so all others are summed
-    where their rows already lie together.  That moves far less, but leaves the
-    result in no common order for groupings that follow.
+    The bill number is a key, so the rows of a bill that alone has its number are
+    summed where they already lie together.  Only bills that share their number, or
+    have none, move once more, to meet by patient and day.
     """
-    rows = measured_charge_rows(src, lines).withColumns(
-        {"bill_no": F.col("bill_no").cast("string"), "actual_date": F.col("service_date")}
-    )
-    if by_bill:
-        sharing = bills_sharing_numbers(src)
-        alone = _summed_charges(rows.join(sharing, "tran_id", "left_anti"), src, "tran_id")
-        met = _summed_charges(rows.join(sharing, "tran_id", "left_semi").repartition(*GROUPED_BY), src)
-        sums = alone.unionByName(met)
-    else:
-        sums = _summed_charges(rows.repartition(*GROUPED_BY), src)
+    sharing = bills_sharing_numbers(src)
+    shared_lines = flagged_lines(src, sharing) if lines is None else lines.join(sharing, "tran_id", "left_semi")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"bill_no": F.col("bill_no").cast("string"), "actual_date": F.col("service_date")})
+
+    alone = keyed(measured_charge_rows(src, lines)).join(sharing, "tran_id", "left_anti")
+    met = keyed(measured_charge_rows(src, shared_lines)).repartition(*GROUPED_BY)
+    sums = _summed_charges(alone, src, "tran_id").unionByName(_summed_charges(met, src))
     return sums.withColumns(ar_bucket_columns(as_of_date(as_of)))

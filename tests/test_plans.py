@@ -1,6 +1,8 @@
 """Plan shape and invariants of the ledger on the odd data set."""
 
 import datetime as dt
+import itertools
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from claimbook import jobs
 from claimbook.operators import charges, ledger
 from claimbook.sources import Sources, published
 from conftest import data_dir
+from helpers import D, bill, line, multiset, payer, rows, world
 
 AS_OF = dt.date(2024, 12, 31)
 
@@ -80,6 +83,24 @@ def test_ledger_rows_meet_before_their_names_and_sums_are_added(src):
     assert moved and not [e for e in moved if "insurance_carrier" in e or "billheader_created_date" in e]
 
 
+def test_only_bills_that_share_a_number_meet_by_patient_and_day(src):
+    lines = plan_text(ledger.charge_ledger(src, AS_OF)).splitlines()
+    found = [i for i, line in enumerate(lines) if re.search(r"hashpartitioning\(patient_id#\d+L, actual_date#", line)]
+    assert found
+    for i in found:
+        depth = lines[i].index("Exchange")
+        below = itertools.takewhile(lambda line: len(line) - len(line.lstrip(" :+-")) > depth, lines[i + 1:])
+        assert any("LeftSemi" in line for line in below)
+
+
+def test_bills_with_one_number_or_none_share_their_ledger_rows(spark):
+    numbers = {1: 9, 2: 9, 3: 503, 4: None, 5: None}
+    src = world(spark, bill_headers=[bill(t, bill_no=n) for t, n in numbers.items()],
+                bill_lines=[line(t, 1) for t in numbers], payer_lines=[payer(t, 1, -1) for t in numbers])
+    got = multiset((r["bill_no"], r["charges"], r["patient_count"]) for r in rows(ledger.charge_ledger(src, AS_OF)))
+    assert got == multiset([("9", D(200), 1), ("503", D(100), 0), (None, D(200), 0)])
+
+
 def test_rows_of_a_bill_stay_where_they_are(spark, src):
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -110,7 +110,8 @@ def paid_per_payer_line(src: Sources) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     a = src["receipt_allocations"]
-    weighted = a.join(copies, a["tran_id"] == copies["receipt_id"], "inner").select(
+    # Receipts grow with the data, so their counts are never gathered for a broadcast.
+    weighted = a.join(copies.hint("merge"), a["tran_id"] == copies["receipt_id"], "inner").select(
         "srv_tran_id", "srv_sr_id", "line_id", (F.col("amount") * F.col("_copies")).alias("_amount")
     )
     return weighted.groupBy("srv_tran_id", "srv_sr_id", "line_id").agg(money_sum(F.col("_amount")).alias("amount"))

@@ -59,7 +59,8 @@ def source_stream(spark: SparkSession, landing_dir: str, table: str, max_files_p
 def _semi(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
     """Rows of `df` whose `column` is among the non-null `key` values of `keys`."""
     k = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    return df.join(k, df[column] == k["_k"], "left_semi")
+    # Keys grow with the batch: they meet the table in a shuffle and never pass through the driver.
+    return df.join(k.hint("merge"), df[column] == k["_k"], "left_semi")
 
 
 def tables_for_receipts(src: Sources, batch: DataFrame) -> Sources:

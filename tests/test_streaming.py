@@ -13,7 +13,7 @@ from claimbook.operators import charges, ledger
 from claimbook.plans import reports
 from claimbook.streaming import receipts as streams
 from claimbook.streaming.partials import compact, read_partials, write_partial
-from helpers import multiset, receipt, table, world
+from helpers import D, multiset, receipt, table, world
 
 
 def receipt_rows():
@@ -68,6 +68,14 @@ def test_receipt_ledger_stream_equals_batch(spark, tmp_path):
     assert multiset(got.collect()) == multiset(expected.collect())
 
 
+def test_batch_of_allocations_gathers_no_table_on_the_driver(spark):
+    src = world(spark, receipts=[receipt(7), receipt(8)],
+                receipt_allocations=[dict(tran_id=7, srv_tran_id=1, srv_sr_id=1, line_id=-1, amount=5)])
+    paid = charges.paid_per_payer_line(streams.tables_for_allocations(src, src["receipt_allocations"]))
+    assert multiset(paid.collect()) == multiset([(1, 1, -1, D(5))])
+    assert "Broadcast" not in paid._jdf.queryExecution().executedPlan().toString()
+
+
 def test_paid_per_payer_line_stream_equals_batch(spark, tmp_path):
     allocs = allocation_rows()
     src = world(spark, receipts=receipt_rows(), receipt_allocations=allocs)
